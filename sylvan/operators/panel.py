@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ def complaint_counts(pairs: DataFrame) -> DataFrame:
 def site_tract_assignment(sites: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each site with the tracts containing its centroid ('within'); a site in
     none gets its single nearest tract ('nearest')."""
-    joined = points_in_zones(sites, index, "x", "y", "left")
+    # read twice below (matched and open sites): keep the one join result
+    joined = points_in_zones(sites, index, "x", "y", "left").persist(StorageLevel.MEMORY_AND_DISK)
     within = joined.filter(F.col(index.id_col).isNotNull()).select(
         "site_id", index.id_col, "planting_year", F.lit("within").alias("matched_by")
     )

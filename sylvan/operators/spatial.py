@@ -29,7 +29,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,10 +135,12 @@ def build_zone_index(
         )
     )
 
-    # Both tables are bounded by the zones; keep them for the joins that
-    # follow (the size check below materialises them).
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both tables are bounded by the zones.  Checkpointing them (in the
+    # shared folder) keeps their geometry expressions out of every plan that
+    # joins them, and survives the loss of an executor.
+    shared_dir(zones.sparkSession)
+    cells = cells.checkpoint(eager=True)
+    z = z.checkpoint(eager=True)
     size = cells.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges")).first()
     zone_edges = z.agg(F.sum(F.size("edges")).alias("edges"), F.count(F.lit(1)).alias("rows")).first()
     est = (size["rows"] or 0) * _ROW_BYTES + (size["edges"] or 0) * _EDGE_BYTES
@@ -186,6 +187,7 @@ def nearest_zones(
     x: str,
     y: str,
     max_rounds: int = 64,
+    initial_cells: float = 4.0,
 ) -> DataFrame:
     """For each point (one row per ``key``), the zone at least planar distance
     to its boundary, with that distance; ties go to the least zone id.
@@ -205,7 +207,7 @@ def nearest_zones(
     # upstream (projection, centroid, containment join) is not recomputed.
     open_pts = base.checkpoint(eager=True)
     found: list[DataFrame] = []
-    radius = s
+    radius = s * initial_cells
     for _ in range(max_rounds):
         lo_x = F.greatest(F.floor((F.col("_px") - radius) / s), F.lit(ex0))
         hi_x = F.least(F.floor((F.col("_px") + radius) / s), F.lit(ex1))
@@ -226,7 +228,6 @@ def nearest_zones(
             .select(key, "_px", "_py", "_qcx", F.explode("_cys").alias("_qcy"))
             .join(cells, (F.col("_qcx") == F.col("_zcx")) & (F.col("_qcy") == F.col("_zcy")))
             .select(key, "_px", "_py", "_zid")
-            .distinct()
             .join(zone_edges, "_zid")
             .withColumn("_d", G.distance_to_edges(F.col("_zedges"), F.col("_px"), F.col("_py")))
             .groupBy(key)

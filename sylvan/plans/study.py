@@ -3,21 +3,24 @@ of raw tables.
 
 ``Study`` reads ``tracts``, ``plantings``, ``complaints``, ``acs_batch1`` and
 ``acs_batch2`` from one folder with fixed schemas and exposes each stage as a
-lazily built DataFrame.  The small, reused stages (land tracts, the tract
-index, treatment timing) are built once; the complaint stages stay lazy so
-Catalyst prunes and pushes filters into the complaint scan.
+lazily built DataFrame.  Stages whose size is bounded by the tracts (land
+tract ids, the tract indexes, the panel) and the site assignment are
+checkpointed in the session's shared folder once built: later plans start
+from the written rows instead of re-planning the geometry, and a lost
+executor does not force the spatial joins to rerun.  The complaint stages
+stay lazy so Catalyst prunes and pushes filters into the complaint scan.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.operators import ingest, panel
 from sylvan.operators.spatial import ZoneIndex, build_zone_index
+from sylvan.session import shared_dir
 from sylvan.sources.tables import read_table
 
 
@@ -26,6 +29,7 @@ class Study:
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        shared_dir(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -37,7 +41,7 @@ class Study:
 
     @cached_property
     def tract_ids(self) -> DataFrame:
-        return ingest.land_tract_ids(self.land).persist(StorageLevel.MEMORY_AND_DISK)
+        return ingest.land_tract_ids(self.land).checkpoint(eager=True)
 
     @cached_property
     def tract_index(self) -> ZoneIndex:
@@ -69,7 +73,7 @@ class Study:
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return panel.site_tract_assignment(self.sites, self.projected_index).persist(StorageLevel.MEMORY_AND_DISK)
+        return panel.site_tract_assignment(self.sites, self.projected_index).checkpoint(eager=True)
 
     @cached_property
     def first(self) -> DataFrame:
@@ -78,9 +82,7 @@ class Study:
     # -- panel --------------------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.build_panel(self.tract_ids, self.counts, self.first, self.config).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return panel.build_panel(self.tract_ids, self.counts, self.first, self.config).checkpoint(eager=True)
 
     @cached_property
     def summary(self) -> DataFrame:
