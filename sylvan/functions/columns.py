@@ -189,7 +189,7 @@ def fixed_decimals(c: Column | str, places: int) -> Column:
     """Fixed-point text with ``places`` decimals, rounded half away from zero
     on the decimal value; negative zero prints as zero; null prints as null."""
     v = _col(c) + F.lit(0.0)
-    return F.format_string(f"%.{places}f", v)
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v))
 
 
 def ordinal_in(c: Column | str, order: Sequence[str]) -> Column:
