@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.functions import geometry as G
-from sylvan.session import DEFAULT_BROADCAST_LIMIT, maybe_broadcast, shared_dir
+from sylvan.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, maybe_broadcast, shared_dir
 
 # Bytes assumed per cell-table row and per stored edge, for the size check.
 _ROW_BYTES = 96
@@ -85,6 +85,10 @@ def build_zone_index(
         G.canonical_edges(geom_col).alias("edges"),
         G.bbox(geom_col).alias("b"),
     ).select("id", "edges", "b.*")
+    # Bounded by the zones.  Written once to the shared folder, so the
+    # geometry expressions are evaluated once and stay out of later plans,
+    # and a lost executor does not recompute them.
+    z = cut_lineage(z)
 
     stats = z.agg(
         F.percentile_approx(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny")), 0.5).alias("side"),
@@ -135,12 +139,7 @@ def build_zone_index(
         )
     )
 
-    # Both tables are bounded by the zones.  Checkpointing them (in the
-    # shared folder) keeps their geometry expressions out of every plan that
-    # joins them, and survives the loss of an executor.
-    shared_dir(zones.sparkSession)
-    cells = cells.checkpoint(eager=True)
-    z = z.checkpoint(eager=True)
+    cells = cut_lineage(cells)
     size = cells.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges")).first()
     zone_edges = z.agg(F.sum(F.size("edges")).alias("edges"), F.count(F.lit(1)).alias("rows")).first()
     est = (size["rows"] or 0) * _ROW_BYTES + (size["edges"] or 0) * _EDGE_BYTES
@@ -205,7 +204,7 @@ def nearest_zones(
     shared_dir(spark)
     # The open points are read twice per round; fix them once so their
     # upstream (projection, centroid, containment join) is not recomputed.
-    open_pts = base.checkpoint(eager=True)
+    open_pts = cut_lineage(base)
     found: list[DataFrame] = []
     radius = s * initial_cells
     for _ in range(max_rounds):
@@ -240,8 +239,8 @@ def nearest_zones(
                 "_done",
                 F.col("_best").isNotNull() & ((F.col("_best._d") <= radius) | F.col("_covers")),
             )
-            .checkpoint(eager=True)
         )
+        judged = cut_lineage(judged)
         found.append(
             judged.filter("_done").select(
                 key, F.col("_best._zid").alias(index.id_col), F.col("_best._d").alias("distance")

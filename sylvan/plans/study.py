@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.operators import ingest, panel
 from sylvan.operators.spatial import ZoneIndex, build_zone_index
-from sylvan.session import shared_dir
+from sylvan.session import cut_lineage, shared_dir
 from sylvan.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ class Study:
 
     @cached_property
     def tract_ids(self) -> DataFrame:
-        return ingest.land_tract_ids(self.land).checkpoint(eager=True)
+        return cut_lineage(ingest.land_tract_ids(self.land))
 
     @cached_property
     def tract_index(self) -> ZoneIndex:
@@ -73,7 +73,7 @@ class Study:
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return panel.site_tract_assignment(self.sites, self.projected_index).checkpoint(eager=True)
+        return cut_lineage(panel.site_tract_assignment(self.sites, self.projected_index))
 
     @cached_property
     def first(self) -> DataFrame:
@@ -82,7 +82,7 @@ class Study:
     # -- panel --------------------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.build_panel(self.tract_ids, self.counts, self.first, self.config).checkpoint(eager=True)
+        return cut_lineage(panel.build_panel(self.tract_ids, self.counts, self.first, self.config))
 
     @cached_property
     def summary(self) -> DataFrame:
