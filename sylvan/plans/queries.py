@@ -17,6 +17,7 @@ from sylvan.operators import describe as D
 from sylvan.operators import estimate as E
 from sylvan.operators import ingest as I
 from sylvan.operators import panel as P
+from sylvan.operators import resample as R
 from sylvan.operators.spatial import points_in_zones
 from sylvan.plans.study import Study
 
@@ -283,6 +284,52 @@ def event_study_series(spark: SparkSession, data_dir: str, config: Config = DEFA
     return D.event_study_series(event_study(spark, data_dir, config))
 
 
+def _tract_timing(st: Study) -> DataFrame:
+    """One row per land tract with its first planting year (null if none)."""
+    return st.tract_ids.select("GEOID").join(st.first.select("GEOID", "first_planting_year"), "GEOID", "left")
+
+
+def placebo_event_study(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, replicates: int = 100, seed: int = 20070
+) -> DataFrame:
+    """Event-study coefficients with first planting years shuffled among
+    land tracts, one set per replicate: the placebo distribution."""
+    st = _study(spark, data_dir, config)
+    est = R.placebo_event_study(st.panel, _tract_timing(st), replicates, seed, config=config)
+    return est.select("replicate", F.col("OFNS_DESC").alias("crime_type"), "rel_year", "coef").orderBy(
+        "replicate", "crime_type", "rel_year"
+    )
+
+
+def placebo_p_values(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, replicates: int = 100, seed: int = 20070
+) -> DataFrame:
+    """Actual coefficients set against the placebo distribution, with the
+    permutation p-value of each."""
+    st = _study(spark, data_dir, config)
+    placebo = R.placebo_event_study(st.panel, _tract_timing(st), replicates, seed, config=config)
+    actual = E.event_study(st.panel, "any_crime", config=config).filter(
+        F.col("rel_year") != config.reference_period
+    )
+    return R.placebo_p_values(actual, placebo).select(
+        F.col("OFNS_DESC").alias("crime_type"), "rel_year", "coef", "placebo_mean", "placebo_sd", "replicates",
+        "p_value",
+    ).orderBy("crime_type", "rel_year")
+
+
+def cluster_bootstrap_event_study(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, replicates: int = 200, seed: int = 20071
+) -> DataFrame:
+    """Event-study estimates with standard errors from resampling tracts
+    with replacement, the first stage refitted in every replicate."""
+    st = _study(spark, data_dir, config)
+    out = R.cluster_bootstrap_event_study(st.panel, st.tract_ids.select("GEOID"), replicates, seed, config=config)
+    return out.select(
+        F.col("OFNS_DESC").alias("crime_type"), "rel_year", "coef", "se", "boot_se", "ci_low", "ci_high",
+        "replicates",
+    ).orderBy("crime_type", "rel_year")
+
+
 # -- descriptive --------------------------------------------------------------------
 
 def treatment_timing_layer(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
