@@ -331,3 +331,36 @@ def fixed_effects_table(panel: DataFrame, by: Sequence[str] = ("OFNS_DESC",)) ->
         .unionByName(period_fx.select(*by, F.lit("year").alias("kind"), F.col("year").cast("string").alias("id"),
                                       F.col("period_effect").alias("effect"), "rows"))
     )
+
+
+def event_study_ols(
+    panel: DataFrame,
+    outcome: str = "any_crime",
+    by: Sequence[str] = ("OFNS_DESC",),
+    config: StudyConfig = DEFAULT_CONFIG,
+    unit: str = "GEOID",
+    period: str = "year",
+) -> DataFrame:
+    """The event study's second stage fitted by general least squares: one
+    dummy column per event time of the window except the reference period,
+    pseudo-inverse coefficients and the unit-clustered sandwich variance.
+
+    It makes no use of the dummies being exclusive, so it cross-checks the
+    grouped-sum closed form of ``event_study``; bins never observed in a
+    group are left out, as there.  Same columns as ``event_study``.
+    """
+    from sylvan.operators.regression import clustered_ols
+
+    by = list(by)
+    df = with_outcome(panel, outcome)
+    r = residualize(df, one_pass_effects(df, by, unit, period), by, unit, period).filter(F.col("ever_treated") == 1)
+    bins = [b for b in range(config.rel_year_min, config.rel_year_max + 1) if b != config.reference_period]
+    names = [f"_d{i}" for i in range(len(bins))]
+    dummies = [F.coalesce((F.col("rel_year_binned") == b).cast("double"), F.lit(0.0)).alias(n)
+               for b, n in zip(bins, names)]
+    x = r.select(*by, unit, "resid", *dummies)
+    est = clustered_ols(x, "resid", names, by, unit, terms=bins).filter(F.col("observed"))
+    lo, hi = C.confidence_interval("coef", "se", config.critical_value)
+    est = est.select(*by, F.col("term").cast("int").alias("rel_year"), "coef", "se", lo.alias("ci_low"),
+                     hi.alias("ci_high"))
+    return add_reference_rows(est, df, by, config.reference_period)

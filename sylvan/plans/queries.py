@@ -205,6 +205,12 @@ def event_study_two_way_first_stage(spark: SparkSession, data_dir: str, config:
                                     config=config))
 
 
+def event_study_ols(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The event study with its second stage fitted by general least squares
+    and a cluster sandwich, as a check on the closed form."""
+    return _estimates(E.event_study_ols(_study(spark, data_dir, config).panel, "any_crime", config=config))
+
+
 def untreated_sample(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     return E.untreated_sample(_study(spark, data_dir, config).panel).select(
         "GEOID", "year", "OFNS_DESC", "crime_count", "ever_treated", "rel_year", "any_crime"

@@ -145,3 +145,15 @@ def test_two_way_matches_least_squares(spark, seed):
 def test_no_python_in_plan(spark):
     plan = E.event_study(golden_panel(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_general_least_squares_matches_closed_form(spark):
+    from tests.test_resample import made_up_units, small_panel
+
+    for panel in (golden_panel(spark), small_panel(spark, made_up_units())):
+        closed = {r["rel_year"]: r for r in E.event_study(panel).collect()}
+        ols = {r["rel_year"]: r for r in E.event_study_ols(panel).collect()}
+        assert set(closed) == set(ols)
+        for k, r in closed.items():
+            assert ols[k]["coef"] == pytest.approx(r["coef"], abs=1e-10)
+            assert ols[k]["se"] == pytest.approx(r["se"], abs=1e-10)
