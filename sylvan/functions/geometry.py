@@ -236,6 +236,17 @@ def distance_to_edges(edges: Column, px: Column, py: Column) -> Column:
     return F.sqrt(best)
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once.
+
+    Spark does not share a subexpression between the elements of a
+    higher-order function, so a value used inside a per-element lambda is
+    recomputed for every element.  Binding it as the lambda variable of a
+    one-element ``transform`` computes it once per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def centroid(g: Column | str) -> Column:
     """Centroid struct(x, y) of a geometry in its own planar coordinates.
 
@@ -244,98 +255,102 @@ def centroid(g: Column | str) -> Column:
     weighted by length.  Points: the mean vertex.  A polygon of zero area
     falls back to its outline as a line, a line of zero length to its
     vertices' mean, as geometry libraries do.
+
+    The first vertex (the origin the sums are taken about) and the moment
+    sums are each bound once per row, so the cost is linear in the vertices.
     """
     g = _col(g)
     verts = all_vertices(g)
-    origin = F.element_at(verts, 1)
-    ox, oy = origin["x"], origin["y"]
     kind = F.lower(g["kind"])
-
-    def shifted_segments(ring, closed):
-        return F.transform(
-            _ring_segments(ring, closed),
-            lambda s: F.struct(
-                (s["a"]["x"] - ox).alias("x1"), (s["a"]["y"] - oy).alias("y1"),
-                (s["b"]["x"] - ox).alias("x2"), (s["b"]["y"] - oy).alias("y2"),
-            ),
-        )
-
     zero3 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
-    def ring_moments(ring):
-        return F.aggregate(
-            shifted_segments(ring, True),
+    def about(origin):
+        ox, oy = origin["x"], origin["y"]
+
+        def shifted_segments(ring, closed):
+            return F.transform(
+                _ring_segments(ring, closed),
+                lambda s: F.struct(
+                    (s["a"]["x"] - ox).alias("x1"), (s["a"]["y"] - oy).alias("y1"),
+                    (s["b"]["x"] - ox).alias("x2"), (s["b"]["y"] - oy).alias("y2"),
+                ),
+            )
+
+        def ring_moments(ring):
+            def step(acc, s):
+                cross = s["x1"] * s["y2"] - s["x2"] * s["y1"]
+                return F.struct(
+                    (acc["a"] + cross).alias("a"),
+                    (acc["mx"] + (s["x1"] + s["x2"]) * cross).alias("mx"),
+                    (acc["my"] + (s["y1"] + s["y2"]) * cross).alias("my"),
+                )
+
+            return F.aggregate(shifted_segments(ring, True), zero3, step)
+
+        def part_moments(part):
+            # outline counts positively, holes negatively, whatever their winding
+            per_ring = F.transform(
+                part,
+                lambda ring, i: F.struct(
+                    F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("role"),
+                    ring_moments(ring).alias("m"),
+                ),
+            )
+            return F.aggregate(
+                per_ring,
+                zero3,
+                lambda acc, r: F.struct(
+                    (acc["a"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["a"]).alias("a"),
+                    (acc["mx"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["mx"]).alias("mx"),
+                    (acc["my"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["my"]).alias("my"),
+                ),
+            )
+
+        poly = F.aggregate(
+            F.transform(g["parts"], part_moments),
             zero3,
-            lambda acc, s: F.struct(
-                (acc["a"] + (s["x1"] * s["y2"] - s["x2"] * s["y1"])).alias("a"),
-                (acc["mx"] + (s["x1"] + s["x2"]) * (s["x1"] * s["y2"] - s["x2"] * s["y1"])).alias("mx"),
-                (acc["my"] + (s["y1"] + s["y2"]) * (s["x1"] * s["y2"] - s["x2"] * s["y1"])).alias("my"),
+            lambda acc, m: F.struct(
+                (acc["a"] + m["a"]).alias("a"), (acc["mx"] + m["mx"]).alias("mx"), (acc["my"] + m["my"]).alias("my"),
             ),
         )
 
-    def part_moments(part):
-        # outline counts positively, holes negatively, whatever their winding
-        per_ring = F.transform(
-            part,
-            lambda ring, i: F.struct(
-                F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("role"),
-                ring_moments(ring).alias("m"),
-            ),
-        )
-        return F.aggregate(
-            per_ring,
-            zero3,
-            lambda acc, r: F.struct(
-                (acc["a"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["a"]).alias("a"),
-                (acc["mx"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["mx"]).alias("mx"),
-                (acc["my"] + r["role"] * F.signum(r["m"]["a"]) * r["m"]["my"]).alias("my"),
-            ),
-        )
+        def line_moments(closed):
+            segs = F.flatten(F.transform(F.flatten(g["parts"]), lambda r: shifted_segments(r, closed)))
 
-    poly = F.aggregate(
-        F.transform(g["parts"], part_moments),
-        zero3,
-        lambda acc, m: F.struct(
-            (acc["a"] + m["a"]).alias("a"), (acc["mx"] + m["mx"]).alias("mx"), (acc["my"] + m["my"]).alias("my"),
-        ),
-    )
+            def step(acc, s):
+                length = F.hypot(s["x2"] - s["x1"], s["y2"] - s["y1"])
+                return F.struct(
+                    (acc["l"] + length).alias("l"),
+                    (acc["mx"] + length * (s["x1"] + s["x2"]) / 2.0).alias("mx"),
+                    (acc["my"] + length * (s["y1"] + s["y2"]) / 2.0).alias("my"),
+                )
 
-    def line_moments(closed):
-        segs = F.flatten(F.transform(F.flatten(g["parts"]), lambda r: shifted_segments(r, closed)))
-        return F.aggregate(
-            segs,
-            F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
-            lambda acc, s: F.struct(
-                (acc["l"] + F.hypot(s["x2"] - s["x1"], s["y2"] - s["y1"])).alias("l"),
-                (acc["mx"] + F.hypot(s["x2"] - s["x1"], s["y2"] - s["y1"]) * (s["x1"] + s["x2"]) / 2.0).alias("mx"),
-                (acc["my"] + F.hypot(s["x2"] - s["x1"], s["y2"] - s["y1"]) * (s["y1"] + s["y2"]) / 2.0).alias("my"),
-            ),
-        )
+            return F.aggregate(segs, F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")), step)
 
-    n = F.size(verts)
-    mean_x = F.aggregate(verts, F.lit(0.0), lambda acc, v: acc + (v["x"] - ox)) / n
-    mean_y = F.aggregate(verts, F.lit(0.0), lambda acc, v: acc + (v["y"] - oy)) / n
-
-    def line_centroid(closed):
-        m = line_moments(closed)
-        return F.when(
-            m["l"] > 0, F.struct((m["mx"] / m["l"]).alias("x"), (m["my"] / m["l"]).alias("y"))
-        ).otherwise(F.struct(mean_x.alias("x"), mean_y.alias("y")))
-
-    poly_c = F.when(
-        poly["a"] != 0,
-        F.struct((poly["mx"] / (F.lit(3.0) * poly["a"])).alias("x"), (poly["my"] / (F.lit(3.0) * poly["a"])).alias("y")),
-    ).otherwise(line_centroid(True))
-
-    local = (
-        F.when(kind.contains("polygon"), poly_c)
-        .when(kind.contains("line"), line_centroid(False))
-        .otherwise(F.struct(mean_x.alias("x"), mean_y.alias("y")))
-    )
-    return F.when(
-        g.isNotNull() & (n > 0),
-        F.struct((local["x"] + ox).alias("x"), (local["y"] + oy).alias("y")),
-    )
+        n = F.size(verts)
+        mean = F.struct(
+            (F.aggregate(verts, F.lit(0.0), lambda acc, v: acc + (v["x"] - ox)) / n).alias("x"),
+            (F.aggregate(verts, F.lit(0.0), lambda acc, v: acc + (v["y"] - oy)) / n).alias("y"),
+        )
+        is_poly = kind.contains("polygon")
+        is_line = kind.contains("line")
+        def combine(p):
+            def line_centroid(lm):
+                return _let(lm, lambda m: F.when(
+                    m["l"] > 0, F.struct((m["mx"] / m["l"]).alias("x"), (m["my"] / m["l"]).alias("y"))
+                ).otherwise(mean))
+
+            # the outline-as-line and mean fallbacks are evaluated only where taken
+            poly_c = F.when(
+                p["a"] != 0,
+                F.struct((p["mx"] / (F.lit(3.0) * p["a"])).alias("x"), (p["my"] / (F.lit(3.0) * p["a"])).alias("y")),
+            ).otherwise(line_centroid(line_moments(True)))
+            local = F.when(is_poly, poly_c).when(is_line, line_centroid(line_moments(False))).otherwise(mean)
+            return _let(local, lambda c: F.struct((c["x"] + ox).alias("x"), (c["y"] + oy).alias("y")))
+
+        return _let(F.when(is_poly, poly), combine)
+
+    return F.when(g.isNotNull() & (F.size(verts) > 0), _let(F.element_at(verts, 1), about))
 
 
 def make_point(lon: Column | str, lat: Column | str) -> Column:

@@ -160,3 +160,18 @@ def test_dense_ids(spark):
     df = spark.createDataFrame([(f"k{i % 37}",) for i in range(200)] + [(None,)], "k string")
     ids = sorted(r.tract_id for r in D.dense_ids(df, "k", buckets=5).collect())
     assert ids == list(range(37))
+
+
+def test_centroid_fallbacks(spark):
+    df = spark.createDataFrame([
+        ("Polygon", [[[(0.0, 0.0), (2.0, 0.0), (4.0, 0.0), (0.0, 0.0)]]]),
+        ("LineString", [[[(1.0, 1.0), (1.0, 1.0)]]]),
+        ("MultiPolygon", [[_square(0.0, 0.0, 2.0, 2.0)], [_square(4.0, 0.0, 5.0, 1.0)]]),
+        (None, None),
+    ], "kind string, parts array<array<array<struct<x:double,y:double>>>>").select(
+        F.when(F.col("kind").isNotNull(), F.struct("kind", "parts")).alias("g"))
+    got = [r.c for r in df.select(G.centroid("g").alias("c")).collect()]
+    assert (got[0].x, got[0].y) == (pytest.approx(2.0), pytest.approx(0.0))
+    assert (got[1].x, got[1].y) == (1.0, 1.0)
+    assert (got[2].x, got[2].y) == (pytest.approx(1.7), pytest.approx(0.9))
+    assert got[3] is None
