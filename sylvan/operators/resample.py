@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.operators import estimate as E
 from sylvan.operators.panel import timing_columns
+from sylvan.session import cut_lineage
 
 ROWS_PER_BUCKET = 200_000
 
@@ -116,7 +117,8 @@ def placebo_event_study(
     ``first_planting_year``.  Columns: replicate, OFNS_DESC, rel_year, coef.
     """
     n = tracts.count()
-    assigned = permuted_first_years(tracts, replicates, seed, n)
+    # replicates x tracts rows, read by every stage below: written once
+    assigned = cut_lineage(permuted_first_years(tracts, replicates, seed, n))
     by = ["replicate", "OFNS_DESC"]
     df = E.with_outcome(placebo_panels(panel, assigned, config), outcome)
     r = E.residualize(df, E.one_pass_effects(df, by), by)
@@ -196,7 +198,9 @@ def cluster_bootstrap_event_study(
     all-zero row.
     """
     n = tracts.count()
-    reps = bootstrap_replicates(panel, bootstrap_weights(tracts, replicates, seed, n), outcome, config)
+    # at most replicates x tracts rows, read by both stages: written once
+    weights = cut_lineage(bootstrap_weights(tracts, replicates, seed, n))
+    reps = bootstrap_replicates(panel, weights, outcome, config)
     spread = reps.groupBy("OFNS_DESC", "rel_year").agg(
         F.stddev_samp("coef").alias("boot_se"), F.count(F.lit(1)).alias("replicates")
     )
