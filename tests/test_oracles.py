@@ -37,7 +37,7 @@ def duck(folder, sql):
 
 
 @pytest.mark.parametrize("name", sorted(oracles.all_sql()))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     cols, want = duck(folder, oracles.all_sql()[name])
