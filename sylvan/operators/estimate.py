@@ -41,7 +41,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,28 @@ def one_pass_effects(
     return unit_fx, period_fx, mu
 
 
+def attach_group_means(
+    df: DataFrame, by: Sequence[str] = ("OFNS_DESC",), unit: str = "GEOID", period: str = "year", value: str = "y"
+) -> DataFrame:
+    """The untreated rows of ``df`` with their unit mean, period mean and
+    overall mean of ``value`` attached (``unit_mean``, ``period_mean``,
+    ``overall_mean``), per group.
+
+    A unit's rows are few (one per period), so its mean is a window over
+    them; a period or a whole group spans every unit, so those means are
+    aggregated first and joined back (small: groups x periods rows).
+    """
+    by = list(by)
+    u = df.filter(untreated_rule())
+    per_period = u.groupBy(*by, period).agg(F.avg(value).alias("period_mean"))
+    overall = u.groupBy(*by).agg(F.avg(value).alias("overall_mean"))
+    return (
+        u.withColumn("unit_mean", F.avg(value).over(Window.partitionBy(*by, unit)))
+        .join(per_period, [*by, period], "left")
+        .join(overall, by, "left")
+    )
+
+
 def _solve_two_way(keys, sigs: pd.DataFrame, years: pd.DataFrame) -> pd.DataFrame:
     """Least-squares period effects for one group from its aggregates.
 

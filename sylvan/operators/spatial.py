@@ -94,6 +94,7 @@ def build_zone_index(
         F.percentile_approx(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny")), 0.5).alias("side"),
         F.min("minx").alias("x0"), F.min("miny").alias("y0"),
         F.max("maxx").alias("x1"), F.max("maxy").alias("y1"),
+        F.sum(F.size("edges")).alias("zone_edges"), F.count(F.lit(1)).alias("zone_rows"),
     ).first()
     if stats is None or stats["x0"] is None:
         raise ValueError("no zones to index")
@@ -141,9 +142,8 @@ def build_zone_index(
 
     cells = cut_lineage(cells)
     size = cells.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges")).first()
-    zone_edges = z.agg(F.sum(F.size("edges")).alias("edges"), F.count(F.lit(1)).alias("rows")).first()
     est = (size["rows"] or 0) * _ROW_BYTES + (size["edges"] or 0) * _EDGE_BYTES
-    est += (zone_edges["rows"] or 0) * _ROW_BYTES + (zone_edges["edges"] or 0) * _EDGE_BYTES
+    est += (stats["zone_rows"] or 0) * _ROW_BYTES + (stats["zone_edges"] or 0) * _EDGE_BYTES
     return ZoneIndex(
         cell=s,
         cells=cells,

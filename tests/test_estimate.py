@@ -157,3 +157,17 @@ def test_general_least_squares_matches_closed_form(spark):
         for k, r in closed.items():
             assert ols[k]["coef"] == pytest.approx(r["coef"], abs=1e-10)
             assert ols[k]["se"] == pytest.approx(r["se"], abs=1e-10)
+
+
+def test_attach_group_means_brute_force(spark):
+    panel = E.with_outcome(golden_panel(spark))
+    got = {(r.GEOID, r.year): (r.unit_mean, r.period_mean, r.overall_mean)
+           for r in E.attach_group_means(panel).collect()}
+    rows = [(u, yr, float(y > 0)) for u, (first, ys) in GOLDEN.items() for yr, y in zip(YEARS, ys)
+            if first is None or yr < first]
+    assert set(got) == {(u, yr) for u, yr, _ in rows}
+    overall = np.mean([y for *_, y in rows])
+    for u, yr, _ in rows:
+        um = np.mean([y for uu, _, y in rows if uu == u])
+        pm = np.mean([y for _, yy, y in rows if yy == yr])
+        assert got[(u, yr)] == (pytest.approx(um), pytest.approx(pm), pytest.approx(overall))
