@@ -47,6 +47,7 @@ from pyspark.sql import types as T
 
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.functions import columns as C
+from sylvan.session import cut_lineage
 
 ESTIMATE_COLUMNS = ["rel_year", "coef", "se", "ci_low", "ci_high"]
 
@@ -203,7 +204,8 @@ def two_way_effects(
     # fresh column ids, so the two sides of the cogroup resolve unambiguously
     sigs = sigs.select(*[F.col(c).alias(c) for c in sigs.columns])
     years = years.select(*[F.col(c).alias(c) for c in years.columns])
-    solved = sigs.groupBy(*by).cogroup(years.groupBy(*by)).applyInPandas(_solve_two_way, out_schema)
+    # a few rows per group, read by two branches below: solved once and written
+    solved = cut_lineage(sigs.groupBy(*by).cogroup(years.groupBy(*by)).applyInPandas(_solve_two_way, out_schema))
     b = solved.filter(F.col("kind") == "period").select(*by, F.col("period").alias("_p"), F.col("value").alias("_b"))
     sig_avg = solved.filter(F.col("kind") == "sig").select(*by, F.col("sig").alias("_sig"), F.col("value").alias("_avgb"))
     a = per_unit.withColumn("_sig", F.array_join("sig", ",")).join(sig_avg, [*by, "_sig"]).select(
