@@ -1,4 +1,4 @@
-"""Study parameters.  The defaults are the published study's choices."""
+"""Study parameters: categories, years, event window, programme start, coordinate box and survey codes."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ Stage 1 estimates unit (tract) and period (year) effects on the untreated
 rows only: rows of never-treated units and rows of treated units before
 their first treatment.  Two first stages are offered:
 
-* ``means`` (the published study's estimator): one-pass group means,
+* ``means`` (the default): one-pass group means,
   ``mu`` = mean y, unit effect = unit mean - mu, period effect = period
   mean - mu.  On an unbalanced untreated sample (staggered treatment makes
   it unbalanced) these are not least-squares two-way effects.

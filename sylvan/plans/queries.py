@@ -86,24 +86,29 @@ def prepare_sites(spark: SparkSession, data_dir: str, config: Config = DEFAULT_C
 
 
 def planting_season_years(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Planting year of every planted block, parsed from its season text."""
     return I.planting_season_years(_study(spark, data_dir, config).table("plantings"), config)
 
 
 def reproject_tract_vertices(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every land tract boundary vertex with its part, ring and position, in UTM metres."""
     return I.tract_vertices(_study(spark, data_dir, config).land, config)
 
 
 # -- spatial joins ---------------------------------------------------------------
 
 def complaint_tract_pairs(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Study complaints with every land tract containing their point (shared edges match all)."""
     return _study(spark, data_dir, config).pairs
 
 
 def site_tract_assignment(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Each programme site with the tracts containing its centroid, else its nearest tract."""
     return _study(spark, data_dir, config).assignment
 
 
 def nearest_land_tract(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Nearest land tract and distance in metres for sites that fall inside no tract."""
     st = _study(spark, data_dir, config)
     return P.nearest_land_tract(st.sites, st.projected_index)
 
@@ -111,21 +116,25 @@ def nearest_land_tract(spark: SparkSession, data_dir: str, config: Config = DEFA
 # -- panel ------------------------------------------------------------------------
 
 def tract_first_planting(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """First planting year of every treated land tract."""
     return _study(spark, data_dir, config).first.select("GEOID", "first_planting_year", "ever_treated")
 
 
 def complaint_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Study complaints per tract, year and category, for the combinations that occur."""
     return _study(spark, data_dir, config).counts.select(
         "GEOID", F.col("year").cast("int"), "OFNS_DESC", F.col("crime_count").cast("long")
     )
 
 
 def tract_crime_totals(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Study complaints per land tract over all years and categories, zeros included."""
     st = _study(spark, data_dir, config)
     return P.tract_crime_totals(st.tract_ids, st.pairs)
 
 
 def tract_year_category_grid(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every land tract for every study year and category, with no data attached."""
     st = _study(spark, data_dir, config)
     return P.tract_year_category_grid(st.tract_ids.select("GEOID"), config).select(
         "GEOID", F.col("year").cast("int"), "OFNS_DESC"
@@ -133,6 +142,7 @@ def tract_year_category_grid(spark: SparkSession, data_dir: str, config: Config
 
 
 def event_time_columns(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Event time, binned event time and cohort per land tract and study year."""
     st = _study(spark, data_dir, config)
     return P.event_time_columns(st.tract_ids, st.first, config)
 
@@ -143,10 +153,12 @@ def build_panel(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CON
 
 
 def unit_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """One row per land tract: treatment status, first planting year, borough, planted blocks."""
     return _study(spark, data_dir, config).summary
 
 
 def dense_tract_ids(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """A zero-based integer label per land tract, for grouping and clustering."""
     return D.dense_ids(_study(spark, data_dir, config).tract_ids, "GEOID", "tract_id")
 
 
@@ -191,16 +203,19 @@ def event_study(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CON
 
 
 def event_study_log_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The event study with log(1 + count) as the outcome."""
     return _estimates(E.event_study(_study(spark, data_dir, config).panel, "log_crime", config=config))
 
 
 def event_study_by_borough(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The event study fitted separately per borough and category."""
     panel = _study(spark, data_dir, config).panel.filter(F.col("borough").isNotNull())
     return _estimates(E.event_study(panel, "any_crime", by=("borough", "OFNS_DESC"), config=config),
                       by=("borough", "OFNS_DESC"))
 
 
 def event_study_two_way_first_stage(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The event study with tract and year effects fitted jointly by least squares."""
     return _estimates(E.event_study(_study(spark, data_dir, config).panel, "any_crime", first_stage="two_way",
                                     config=config))
 
@@ -212,18 +227,21 @@ def event_study_ols(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def untreated_sample(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Panel rows usable for the first stage: never treated or not yet treated."""
     return E.untreated_sample(_study(spark, data_dir, config).panel).select(
         "GEOID", "year", "OFNS_DESC", "crime_count", "ever_treated", "rel_year", "any_crime"
     )
 
 
 def untreated_fixed_effects(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """First-stage overall, tract and year effects per category, in long form."""
     return E.fixed_effects_table(_study(spark, data_dir, config).panel).select(
         "OFNS_DESC", "kind", "id", "effect", F.col("rows").cast("long")
     )
 
 
 def residualized_outcomes(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Any-crime outcome net of first-stage effects for every panel row."""
     r = E.residualized_outcomes(_study(spark, data_dir, config).panel)
     return r.select("GEOID", "year", "OFNS_DESC", F.col("y").cast("int").alias("any_crime"), "resid")
 
@@ -238,6 +256,7 @@ def _fitted(spark, data_dir, config):
 
 
 def event_study_residuals(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Second-stage fitted values and residuals of every ever-treated panel row."""
     r, est = _fitted(spark, data_dir, config)
     t = r.filter(F.col("ever_treated") == 1).join(F.broadcast(est), ["OFNS_DESC", "rel_year_binned"], "left")
     fitted = F.when(F.col("rel_year_binned") == config.reference_period, F.lit(0.0)).otherwise(
@@ -250,6 +269,7 @@ def event_study_residuals(spark: SparkSession, data_dir: str, config: Config = D
 
 
 def cluster_scores(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per tract and bin score sums behind the clustered variance of each coefficient."""
     r, est = _fitted(spark, data_dir, config)
     cells = E.bin_cells(r, ["OFNS_DESC"]).filter(F.col("bin") != config.reference_period)
     return cells.join(
@@ -261,6 +281,7 @@ def cluster_scores(spark: SparkSession, data_dir: str, config: Config = DEFAULT_
 
 
 def event_bin_sizes(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Rows and tracts behind each category's event-time bin in the second stage."""
     return D.event_bin_sizes(_study(spark, data_dir, config).panel)
 
 
@@ -283,10 +304,12 @@ def event_time_dummies(spark: SparkSession, data_dir: str, config: Config = DEFA
 
 
 def post_treatment_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Post-treatment estimates as four-decimal text, marked where the interval excludes zero."""
     return D.post_treatment_report(event_study(spark, data_dir, config)).orderBy("crime_type", "rel_year")
 
 
 def event_study_series(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Labelled estimates and bands per category and event time, with the pre-period span."""
     return D.event_study_series(event_study(spark, data_dir, config))
 
 
@@ -339,69 +362,84 @@ def cluster_bootstrap_event_study(
 # -- descriptive --------------------------------------------------------------------
 
 def treatment_timing_layer(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every land tract with its shape, treatment status and first planting year (map layer)."""
     st = _study(spark, data_dir, config)
     return D.treatment_timing_layer(st.land, st.summary)
 
 
 def intensity_layer(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every land tract with its planted blocks and a log intensity where positive (map layer)."""
     st = _study(spark, data_dir, config)
     return D.intensity_layer(st.land, st.summary)
 
 
 def rollout(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Newly treated tracts per borough and first planting year."""
     return D.rollout(_study(spark, data_dir, config).panel)
 
 
 def approx_rollout(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Newly treated tracts per borough and first planting year, from approximate distinct counts."""
     return D.rollout(_study(spark, data_dir, config).panel, approximate=True)
 
 
 def crime_box_stats(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Box-plot statistics of annual tract crime counts per category and borough, zeros included."""
     return D.crime_box_stats(_study(spark, data_dir, config).panel, config)
 
 
 def approx_crime_box_stats(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Box-plot statistics per category and borough from approximate quantiles."""
     return D.crime_box_stats(_study(spark, data_dir, config).panel, config, approximate=True)
 
 
 def treated_control_trends(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Yearly share of tract-years with any crime, ever-treated against never-treated."""
     return D.treated_control_trends(_study(spark, data_dir, config).panel)
 
 
 def cohort_event_means(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Mean any-crime indicator per cohort, category and event time."""
     return D.cohort_event_means(_study(spark, data_dir, config).panel)
 
 
 def borough_year_totals(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Study complaint totals per borough, year and category over land tracts, zeros included."""
     return D.borough_year_totals(_study(spark, data_dir, config).panel)
 
 
 def crime_category_labels(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Display label of every offence description found in complaints."""
     return D.crime_category_labels(_study(spark, data_dir, config).table("complaints"))
 
 
 # -- survey and balance -------------------------------------------------------------
 
 def survey_values(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Survey estimates of both batches as numbers, one row per tract and coded variable."""
     st = _study(spark, data_dir, config)
     return B.survey_values(st.table("acs_batch1"), st.table("acs_batch2"), config)
 
 
 def demographic_features(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Eight demographic features per surveyed tract."""
     st = _study(spark, data_dir, config)
     return B.demographic_features(st.table("acs_batch1"), st.table("acs_batch2"), config)
 
 
 def features_with_treatment(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Demographic features of surveyed land tracts with their treatment status."""
     st = _study(spark, data_dir, config)
     return B.features_with_treatment(demographic_features(spark, data_dir, config), st.summary)
 
 
 def arm_moments(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Count, mean and sample SD of each feature for treated and never-treated tracts."""
     return B.arm_moments(features_with_treatment(spark, data_dir, config))
 
 
 def welch_tests(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Welch t statistic, degrees of freedom and two-sided p-value per feature."""
     return B.welch_tests(arm_moments(spark, data_dir, config))
 
 
@@ -412,9 +450,11 @@ def balance_table(spark: SparkSession, data_dir: str, config: Config = DEFAULT_C
 
 
 def balance_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Printable balance table: mean (sd) cells per arm and a starred difference."""
     return B.balance_report(balance_table(spark, data_dir, config))
 
 
 def survey_tract_coverage(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Which tract ids are land tracts and which appear in each survey batch."""
     st = _study(spark, data_dir, config)
     return B.survey_tract_coverage(st.tract_ids, st.table("acs_batch1"), st.table("acs_batch2"), config)
