@@ -70,3 +70,10 @@ def t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     """Column function: two-sided Student-t p-value of (t, df)."""
     return pd.Series([t_two_sided_p(a, b) if pd.notna(a) and pd.notna(b) else None for a, b in zip(t, df)],
                      dtype="float64")
+
+
+def f_upper_p(f: float, d1: float, d2: float) -> float | None:
+    """Upper tail P(F > f) of the F distribution with (d1, d2) degrees of freedom."""
+    if f is None or not np.isfinite(f) or f < 0 or d1 <= 0 or d2 <= 0:
+        return None
+    return regularized_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))

@@ -357,6 +357,18 @@ def fixed_effects_table(panel: DataFrame, by: Sequence[str] = ("OFNS_DESC",)) ->
     )
 
 
+def _second_stage_design(panel, outcome, by, config, unit, period):
+    """First-stage residuals of ever-treated rows with one 0/1 column per
+    event time of the window except the reference period."""
+    df = with_outcome(panel, outcome)
+    r = residualize(df, one_pass_effects(df, by, unit, period), by, unit, period).filter(F.col("ever_treated") == 1)
+    bins = [b for b in range(config.rel_year_min, config.rel_year_max + 1) if b != config.reference_period]
+    names = [f"_d{i}" for i in range(len(bins))]
+    dummies = [F.coalesce((F.col("rel_year_binned") == b).cast("double"), F.lit(0.0)).alias(n)
+               for b, n in zip(bins, names)]
+    return df, r.select(*by, unit, "resid", *dummies), bins, names
+
+
 def event_study_ols(
     panel: DataFrame,
     outcome: str = "any_crime",
@@ -376,15 +388,30 @@ def event_study_ols(
     from sylvan.operators.regression import clustered_ols
 
     by = list(by)
-    df = with_outcome(panel, outcome)
-    r = residualize(df, one_pass_effects(df, by, unit, period), by, unit, period).filter(F.col("ever_treated") == 1)
-    bins = [b for b in range(config.rel_year_min, config.rel_year_max + 1) if b != config.reference_period]
-    names = [f"_d{i}" for i in range(len(bins))]
-    dummies = [F.coalesce((F.col("rel_year_binned") == b).cast("double"), F.lit(0.0)).alias(n)
-               for b, n in zip(bins, names)]
-    x = r.select(*by, unit, "resid", *dummies)
+    df, x, bins, names = _second_stage_design(panel, outcome, by, config, unit, period)
     est = clustered_ols(x, "resid", names, by, unit, terms=bins).filter(F.col("observed"))
     lo, hi = C.confidence_interval("coef", "se", config.critical_value)
     est = est.select(*by, F.col("term").cast("int").alias("rel_year"), "coef", "se", lo.alias("ci_low"),
                      hi.alias("ci_high"))
     return add_reference_rows(est, df, by, config.reference_period)
+
+
+def pretrend_test(
+    panel: DataFrame,
+    outcome: str = "any_crime",
+    by: Sequence[str] = ("OFNS_DESC",),
+    config: StudyConfig = DEFAULT_CONFIG,
+    unit: str = "GEOID",
+    period: str = "year",
+) -> DataFrame:
+    """Joint test per group that every pre-treatment event-study coefficient
+    (event times below 0 other than the reference period) is zero, with the
+    tract-clustered covariance of the second stage: Wald statistic, F
+    statistic on (terms, tracts - 1) degrees of freedom and its p-value.
+    A small p-value flags diverging trends before planting."""
+    from sylvan.operators.regression import clustered_wald
+
+    by = list(by)
+    _, x, bins, names = _second_stage_design(panel, outcome, by, config, unit, period)
+    tested = [i for i, b in enumerate(bins) if b < 0]
+    return clustered_wald(x, "resid", names, by, unit, tested)

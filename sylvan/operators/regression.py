@@ -86,14 +86,10 @@ def with_residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by:
     return df.join(b, list(by)).withColumn("_e", F.col(y).cast("double") - pred)
 
 
-def clustered_ols(
-    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], cluster: str, terms: Sequence | None = None
-) -> DataFrame:
-    """Long-form estimates per group and regressor: ``by``..., ``term``,
-    ``coef``, ``se``, ``observed`` (the regressor is not all zero in the
-    group).  ``terms`` names the regressors in the output (default: ``xs``)."""
+def _sandwich_sums(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], cluster: str) -> DataFrame:
+    """One row per group with the fit (``_b*``), X'X (``_xx*``), rows
+    ``_n``, clusters ``_g`` and the score products ``_ss*``."""
     by, xs = list(by), list(xs)
-    terms = list(terms) if terms is not None else xs
     k = len(xs)
     fit = grouped_ols(df, y, xs, by)
     e = with_residuals(df, fit, y, xs, by)
@@ -104,6 +100,30 @@ def clustered_ols(
         F.count(F.lit(1)).alias("_g"),
         *[F.sum(F.col(f"_s{i}") * F.col(f"_s{j}")).alias(f"_ss{i}_{j}") for i, j in _pairs(k)],
     )
+    return fit.join(meat, by)
+
+
+def _covariance(row, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, the clustered covariance and the observed-regressor mask of one group row."""
+    xx = _sym(row, "_xx", k)
+    p = np.linalg.pinv(xx)
+    observed = np.diag(xx) != 0
+    n, g, kk = float(row["_n"]), float(row["_g"]), int(observed.sum())
+    c = g / (g - 1) * (n - 1) / (n - kk) if g > 1 and n > kk else np.nan
+    b = np.array([float(row[f"_b{i}"]) for i in range(k)])
+    return b, c * p @ _sym(row, "_ss", k) @ p, observed
+
+
+def clustered_ols(
+    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], cluster: str, terms: Sequence | None = None
+) -> DataFrame:
+    """Long-form estimates per group and regressor: ``by``..., ``term``,
+    ``coef``, ``se``, ``observed`` (the regressor is not all zero in the
+    group).  ``terms`` names the regressors in the output (default: ``xs``)."""
+    by, xs = list(by), list(xs)
+    terms = list(terms) if terms is not None else xs
+    k = len(xs)
+    joined = _sandwich_sums(df, y, xs, by, cluster)
     term_type = T.IntegerType() if all(isinstance(t, int) for t in terms) else T.StringType()
     schema = T.StructType(
         [*_key_fields(df, by), T.StructField("term", term_type), T.StructField("coef", T.DoubleType()),
@@ -113,17 +133,51 @@ def clustered_ols(
     def sandwich(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for _, row in pdf.iterrows():
-            xx = _sym(row, "_xx", k)
-            p = np.linalg.pinv(xx)
-            observed = np.diag(xx) != 0
-            n, g, kk = float(row["_n"]), float(row["_g"]), int(observed.sum())
-            c = g / (g - 1) * (n - 1) / (n - kk) if g > 1 and n > kk else np.nan
-            v = c * p @ _sym(row, "_ss", k) @ p
+            b, v, observed = _covariance(row, k)
             for i in range(k):
-                rows.append({**{b: row[b] for b in by}, "term": terms[i], "coef": float(row[f"_b{i}"]),
+                rows.append({**{c: row[c] for c in by}, "term": terms[i], "coef": float(b[i]),
                              "se": float(np.sqrt(v[i, i])) if v[i, i] >= 0 else np.nan,
                              "observed": bool(observed[i])})
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    joined = fit.join(meat, by)
     return joined.groupBy(*by).applyInPandas(sandwich, schema)
+
+
+def clustered_wald(
+    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], cluster: str, tested: Sequence[int]
+) -> DataFrame:
+    """Joint test, per group, that the coefficients of the regressors at
+    positions ``tested`` are all zero, with the clustered covariance.
+
+    Regressors all zero in a group are left out of its test.  Columns:
+    ``by``..., ``terms`` (regressors tested), ``wald`` (b' V^-1 b),
+    ``f_stat`` (wald / terms), ``df_num``, ``df_den`` (clusters - 1) and
+    ``p_value`` (upper F tail).
+    """
+    from sylvan.functions.stats import f_upper_p
+
+    by, xs, tested = list(by), list(xs), list(tested)
+    k = len(xs)
+    joined = _sandwich_sums(df, y, xs, by, cluster)
+    schema = T.StructType(
+        [*_key_fields(df, by), T.StructField("terms", T.IntegerType()), T.StructField("wald", T.DoubleType()),
+         T.StructField("f_stat", T.DoubleType()), T.StructField("df_num", T.IntegerType()),
+         T.StructField("df_den", T.IntegerType()), T.StructField("p_value", T.DoubleType())]
+    )
+
+    def wald(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for _, row in pdf.iterrows():
+            b, v, observed = _covariance(row, k)
+            idx = [i for i in tested if observed[i]]
+            q, g = len(idx), int(row["_g"])
+            w = f = p = None
+            if q and np.all(np.isfinite(v[np.ix_(idx, idx)])):
+                w = float(b[idx] @ np.linalg.pinv(v[np.ix_(idx, idx)]) @ b[idx])
+                f = w / q
+                p = f_upper_p(f, q, g - 1) if g > 1 else None
+            rows.append({**{c: row[c] for c in by}, "terms": q, "wald": w, "f_stat": f, "df_num": q,
+                         "df_den": g - 1, "p_value": p})
+        return pd.DataFrame(rows, columns=[fl.name for fl in schema.fields])
+
+    return joined.groupBy(*by).applyInPandas(wald, schema)

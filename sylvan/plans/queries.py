@@ -226,6 +226,13 @@ def event_study_ols(spark: SparkSession, data_dir: str, config: Config = DEFAULT
     return _estimates(E.event_study_ols(_study(spark, data_dir, config).panel, "any_crime", config=config))
 
 
+def pretrend_test(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Joint clustered test per category that all pre-treatment coefficients are zero."""
+    t = E.pretrend_test(_study(spark, data_dir, config).panel, "any_crime", config=config)
+    return t.select(F.col("OFNS_DESC").alias("crime_type"), F.col("terms").alias("pre_bins"), "wald", "f_stat",
+                    "df_num", "df_den", "p_value").orderBy("crime_type")
+
+
 def untreated_sample(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Panel rows usable for the first stage: never treated or not yet treated."""
     return E.untreated_sample(_study(spark, data_dir, config).panel).select(

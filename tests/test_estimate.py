@@ -148,7 +148,7 @@ def test_no_python_in_plan(spark):
 
 
 def test_general_least_squares_matches_closed_form(spark):
-    from tests.test_resample import made_up_units, small_panel
+    from test_resample import made_up_units, small_panel
 
     for panel in (golden_panel(spark), small_panel(spark, made_up_units())):
         closed = {r["rel_year"]: r for r in E.event_study(panel).collect()}
@@ -171,3 +171,43 @@ def test_attach_group_means_brute_force(spark):
         um = np.mean([y for uu, _, y in rows if uu == u])
         pm = np.mean([y for _, yy, y in rows if yy == yr])
         assert got[(u, yr)] == (pytest.approx(um), pytest.approx(pm), pytest.approx(overall))
+
+
+def test_f_tail_matches_t_tail():
+    from sylvan.functions.stats import f_upper_p, t_two_sided_p
+
+    for t, d in [(0.3, 4.0), (1.7, 11.0), (2.5, 30.5), (4.0, 2.0)]:
+        assert f_upper_p(t * t, 1.0, d) == pytest.approx(t_two_sided_p(t, d), rel=1e-10)
+    # P(F(2, 2) > f) = 1 / (1 + f)
+    assert f_upper_p(3.0, 2.0, 2.0) == pytest.approx(0.25, rel=1e-10)
+
+
+def test_pretrend_wald_brute_force(spark):
+    from test_resample import made_up_units, small_panel
+
+    from sylvan.functions.stats import f_upper_p
+
+    panel = small_panel(spark, made_up_units())
+    got = E.pretrend_test(panel).collect()
+    assert len(got) == 1
+    r = E.residualized_outcomes(panel).filter(F.col("ever_treated") == 1).collect()
+    bins = sorted({x.rel_year_binned for x in r if x.rel_year_binned != -1})
+    X = np.array([[1.0 if x.rel_year_binned == b else 0.0 for b in bins] for x in r])
+    y = np.array([x.resid for x in r])
+    units = [x.GEOID for x in r]
+    p = np.linalg.pinv(X.T @ X)
+    b = p @ X.T @ y
+    e = y - X @ b
+    meat = np.zeros((len(bins), len(bins)))
+    for u in set(units):
+        m = np.array([g == u for g in units])
+        s = X[m].T @ e[m]
+        meat += np.outer(s, s)
+    n, g, k = len(y), len(set(units)), len(bins)
+    v = g / (g - 1) * (n - 1) / (n - k) * p @ meat @ p
+    idx = [i for i, bb in enumerate(bins) if bb < 0]
+    w = b[idx] @ np.linalg.pinv(v[np.ix_(idx, idx)]) @ b[idx]
+    row = got[0]
+    assert row.terms == len(idx) and row.df_den == g - 1
+    assert row.wald == pytest.approx(w, rel=1e-8)
+    assert row.p_value == pytest.approx(f_upper_p(w / len(idx), len(idx), g - 1), rel=1e-8)
