@@ -147,3 +147,22 @@ def tract_crime_totals(tract_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     return tract_ids.select("GEOID").join(totals, "GEOID", "left").select(
         "GEOID", F.coalesce(F.col("complaints"), F.lit(0)).cast("long").alias("complaints")
     )
+
+
+POOLED_LABEL = "ALL STUDY CATEGORIES"
+
+
+def pool_categories(panel: DataFrame, label: str = POOLED_LABEL) -> DataFrame:
+    """The panel summed over categories: one row per tract and year whose
+    count is every study complaint there, under the category ``label``.
+    Timing columns are constant within a tract-year and are carried; the
+    aggregate is partial on the map side and bounded by tracts x years."""
+    keys = ["GEOID", "year", "borough", "first_planting_year", "ever_treated", "rel_year", "rel_year_binned",
+            "cohort", "borough_year"]
+    return (
+        panel.groupBy(*keys)
+        .agg(F.sum("crime_count").cast("long").alias("crime_count"))
+        .withColumn("OFNS_DESC", F.lit(label))
+        .withColumn("log_crime", C.log_count("crime_count"))
+        .select(*PANEL_COLUMNS)
+    )

@@ -214,6 +214,13 @@ def event_study_by_borough(spark: SparkSession, data_dir: str, config: Config =
                       by=("borough", "OFNS_DESC"))
 
 
+def event_study_pooled(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The event study with one outcome for all study categories together:
+    any study complaint in the tract-year."""
+    return _estimates(E.event_study(P.pool_categories(_study(spark, data_dir, config).panel), "any_crime",
+                                    config=config))
+
+
 def event_study_two_way_first_stage(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The event study with tract and year effects fitted jointly by least squares."""
     return _estimates(E.event_study(_study(spark, data_dir, config).panel, "any_crime", first_stage="two_way",

@@ -93,3 +93,31 @@ def test_rerun_replaces_outputs(spark, folder):
     a = {r.output: r.rows for r in O.run_full_study(spark, folder).collect()}
     b = {r.output: r.rows for r in O.run_full_study(spark, folder).collect()}
     assert a == b and set(a) == {"panel", "tract_summary", "estimates", "balance"}
+
+
+def test_pooled_panel_sums_categories(spark):
+    from pyspark.sql import functions as F
+
+    from sylvan.operators import estimate as E
+    from sylvan.operators import panel as P
+
+    # made-up two-category panel: tract A treated in 2008, B never; one odd all-zero tract C
+    rows = []
+    for g, first, counts in [("A", 2008, {"ROBBERY": [0, 1, 0, 2], "BURGLARY": [0, 0, 1, 0]}),
+                             ("B", None, {"ROBBERY": [1, 0, 0, 0], "BURGLARY": [0, 0, 0, 3]}),
+                             ("C", None, {"ROBBERY": [0, 0, 0, 0], "BURGLARY": [0, 0, 0, 0]})]:
+        for cat, ys in counts.items():
+            for yr, n in zip([2006, 2007, 2008, 2009], ys):
+                rel = None if first is None else yr - first
+                rows.append((g, yr, cat, n, "Queens", first, 0 if first is None else 1, rel,
+                             None if rel is None else max(-4, min(8, rel)), first or 0, f"Queens_{yr}"))
+    panel = spark.createDataFrame(
+        rows, "GEOID string, year int, OFNS_DESC string, crime_count bigint, borough string, "
+        "first_planting_year int, ever_treated int, rel_year int, rel_year_binned int, cohort int, borough_year string",
+    ).withColumn("log_crime", F.log1p(F.col("crime_count").cast("double")))
+    pooled = {(r.GEOID, r.year): r.crime_count for r in P.pool_categories(panel).collect()}
+    assert pooled == {("A", 2006): 0, ("A", 2007): 1, ("A", 2008): 1, ("A", 2009): 2,
+                      ("B", 2006): 1, ("B", 2007): 0, ("B", 2008): 0, ("B", 2009): 3,
+                      ("C", 2006): 0, ("C", 2007): 0, ("C", 2008): 0, ("C", 2009): 0}
+    est = E.event_study(P.pool_categories(panel)).collect()
+    assert {r.OFNS_DESC for r in est} == {P.POOLED_LABEL}
