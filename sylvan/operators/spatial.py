@@ -21,6 +21,11 @@ nested loop.  ``ZoneIndex`` turns the predicate into an equi-join:
 The nearest-zone search widens a square window around each unmatched point,
 doubling its half-width until the best distance found lies within it (then no
 zone outside the window can be nearer), or the window covers every zone.
+Distances are taken to the edges kept by the window's boundary cells, not to
+whole zones: once the best distance lies within the window, the nearest
+boundary point lies in one of its cells, and every edge touching a cell is in
+that cell's list, so the answer is exact and each point meets only the edges
+near it.
 Each round runs only on the points still open, and cuts lineage with a
 checkpoint in the shared folder.
 """
@@ -63,9 +68,6 @@ class ZoneIndex:
     def cell_side(self) -> DataFrame:
         return maybe_broadcast(self.cells, self.estimated_bytes, self.broadcast_limit)
 
-    def zone_side(self) -> DataFrame:
-        return maybe_broadcast(self.zones, self.estimated_bytes, self.broadcast_limit)
-
 
 def build_zone_index(
     zones: DataFrame,
@@ -196,8 +198,13 @@ def nearest_zones(
     s = index.cell
     ex0, ey0, ex1, ey1 = index.extent_cells
     zx0, zy0, zx1, zy1 = index.extent
-    cells = index.cell_side().select(F.col("id").alias("_zid"), F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"))
-    zone_edges = index.zone_side().select(F.col("id").alias("_zid"), F.col("edges").alias("_zedges"))
+    # Boundary cells only, each with its edge list: every edge that touches a
+    # cell is in it.  A cell wholly inside a zone holds no boundary, and a
+    # window reaching such a cell from outside the zone also reaches one of
+    # the zone's boundary cells.
+    cells = index.cell_side().filter(~F.col("full")).select(
+        F.col("id").alias("_zid"), F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), F.col("edges").alias("_cedges")
+    )
     base = points.select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
 
     spark = points.sparkSession
@@ -226,9 +233,7 @@ def nearest_zones(
             windowed.select(key, "_px", "_py", F.explode("_cxs").alias("_qcx"), "_cys")
             .select(key, "_px", "_py", "_qcx", F.explode("_cys").alias("_qcy"))
             .join(cells, (F.col("_qcx") == F.col("_zcx")) & (F.col("_qcy") == F.col("_zcy")))
-            .select(key, "_px", "_py", "_zid")
-            .join(zone_edges, "_zid")
-            .withColumn("_d", G.distance_to_edges(F.col("_zedges"), F.col("_px"), F.col("_py")))
+            .withColumn("_d", G.distance_to_edges(F.col("_cedges"), F.col("_px"), F.col("_py")))
             .groupBy(key)
             .agg(F.min(F.struct(F.col("_d"), F.col("_zid"))).alias("_best"))
         )
