@@ -6,10 +6,12 @@ row per document, page, piece or match, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sylvan.llm import exact_dedup, mixing
+from sylvan.llm import exact_dedup, mixing, packing, quality, search, warc
 from sylvan.llm.common import read
+from sylvan.session import new_run_dir
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,40 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document so that sources meet their targets."""
     return mixing.mixed_amounts(read(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1,024 tokens."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and report every record read back."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    return warc.resolve_revisits(warc.read_archives(spark, path).drop("payload")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fixed fifth of all ids, kept out of training."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt outside the held-out fifth."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.with_scores(docs, quality.learn(docs, labels))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return search.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
