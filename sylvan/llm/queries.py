@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm import exact_dedup, mixing, packing, quality, search, warc
+from sylvan.llm import exact_dedup, mixing, packing, quality, search, simhash, warc
 from sylvan.llm.common import read
 from sylvan.session import new_run_dir
 
+ACCEPTED_QUALITY = 0.3  # documents of a lower score count as bad
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy group, surviving document and text digest of every document."""
@@ -46,16 +48,26 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality labels (doc_id, label) outside the held-out fifth."""
+    return read(spark, data_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt outside the held-out fifth."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read(spark, data_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    scored = quality.with_scores(docs, quality.learn(docs, labels))
+    scored = quality.with_scores(docs, quality.learn(docs, training_labels(spark, data_dir)))
     return scored.select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted")
     )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     return search.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-copy component of every document, for shingles of
+    four words and at most four differing bits."""
+    return simhash.near_copies(read(spark, data_dir, "documents"), words=4, distance=4)
