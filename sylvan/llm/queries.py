@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm import exact_dedup, mixing, packing, quality, search, simhash, warc
+from sylvan.llm import exact_dedup, mixing, packing, quality, search, simhash, substrings, warc
 from sylvan.llm.common import read
 from sylvan.session import new_run_dir
 
@@ -71,3 +71,10 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy component of every document, for shingles of
     four words and at most four differing bits."""
     return simhash.near_copies(read(spark, data_dir, "documents"), words=4, distance=4)
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more
+    that occur anywhere else."""
+    cut = substrings.remove_repeats(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
