@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sylvan.llm.common import store, text_slices
 
 RUN = 8  # words of the run that suffixes are filed under
-HELD_WINDOWS = 4_000_000  # windows a task combines at once
+HELD_WINDOWS = 2_000_000  # windows a task combines at once
 PATH_BYTES = 6  # of a path's hash, beside the 8 bytes of its run
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
