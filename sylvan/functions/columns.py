@@ -42,10 +42,10 @@ def compose_id(parts: Sequence[Column | str], width: int = DEFAULT_CONFIG.geoid_
 def season_year(c: Column | str, base: int = DEFAULT_CONFIG.season_base) -> Column:
     """First run of ASCII digits plus ``base``: '07-08' -> 2007, '2007' -> 4007.
 
-    A season with no digit, or null, gives null.
+    A season with no digit, or null, or a year beyond an int, gives null.
     """
     digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)
-    return (F.when(digits != "", digits).try_cast("int") + F.lit(base)).cast("int")
+    return F.try_add(F.when(digits != "", digits).try_cast("int"), F.lit(base)).cast("int")
 
 
 def parse_mdy_year(c: Column | str) -> Column:

@@ -52,11 +52,13 @@ def survey_geoid(config: StudyConfig = DEFAULT_CONFIG):
 
 def numeric_survey(batch: DataFrame, codes: Sequence[str], config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """GEOID plus every coded estimate as a number (junk and sentinels null),
-    one row per tract (delivered copies collapse)."""
-    return batch.select(
-        survey_geoid(config).alias("GEOID"),
-        *[C.survey_number(c, config.survey_sentinels).alias(c) for c in codes],
-    ).dropDuplicates(["GEOID"])
+    one row per tract (delivered copies collapse).
+
+    The parser is applied to an array of the columns, so its generated code
+    appears once and not once for every column."""
+    values = F.transform(F.array(*codes), lambda v: C.survey_number(v, config.survey_sentinels))
+    rows = batch.select(survey_geoid(config).alias("GEOID"), values.alias("values")).dropDuplicates(["GEOID"])
+    return rows.select("GEOID", *[F.col("values")[i].alias(c) for i, c in enumerate(codes)])
 
 
 def survey_values(batch1: DataFrame, batch2: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -53,9 +53,11 @@ def coordinates_ok(config: StudyConfig = DEFAULT_CONFIG) -> Column:
     )
 
 
-def study_complaints(complaints: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def study_complaints(
+    complaints: DataFrame, config: StudyConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Complaints of the study categories, years and coordinate box, with
-    their offence year.  Copies stay copies.
+    their offence year and the columns in ``keep``.  Copies stay copies.
 
     The category and coordinate rules are plain comparisons, so they reach
     the Parquet scan as pushed filters; the date rule runs after.
@@ -63,7 +65,7 @@ def study_complaints(complaints: DataFrame, config: StudyConfig = DEFAULT_CONFIG
     year = C.parse_mdy_year("CMPLNT_FR_DT")
     return (
         complaints.filter(category_ok(config) & coordinates_ok(config))
-        .select("CMPLNT_NUM", year.alias("year"), "OFNS_DESC", "Latitude", "Longitude")
+        .select("CMPLNT_NUM", year.alias("year"), "OFNS_DESC", "Latitude", "Longitude", *keep)
         .filter(F.col("year").between(config.year_start, config.year_end))
     )
 

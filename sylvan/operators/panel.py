@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.functions import columns as C
 from sylvan.operators.spatial import ZoneIndex, nearest_zones, points_in_zones
+from sylvan.session import cut_lineage
 
 
 def complaint_tract_pairs(complaints: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -29,7 +29,7 @@ def site_tract_assignment(sites: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each site with the tracts containing its centroid ('within'); a site in
     none gets its single nearest tract ('nearest')."""
     # read twice below (matched and open sites): keep the one join result
-    joined = points_in_zones(sites, index, "x", "y", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    joined = cut_lineage(points_in_zones(sites, index, "x", "y", "left"))
     within = joined.filter(F.col(index.id_col).isNotNull()).select(
         "site_id", index.id_col, "planting_year", F.lit("within").alias("matched_by")
     )
@@ -89,6 +89,19 @@ def event_time_columns(tract_ids: DataFrame, first: DataFrame, config: StudyConf
     )
 
 
+def complaint_grid(tract_ids: DataFrame, counts: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every land tract x year x category with its borough and complaint
+    count (0 if none).  The grid is generated from parameters and joined to
+    the already aggregated counts, so its size depends on the tracts only."""
+    grid = tract_year_category_grid(tract_ids.select("GEOID", "borough"), config)
+    return (
+        grid.join(counts.filter(F.col("GEOID").isNotNull()), ["GEOID", "year", "OFNS_DESC"], "left")
+        .withColumn("crime_count", F.coalesce(F.col("crime_count"), F.lit(0)).cast("long"))
+        .withColumn("year", F.col("year").cast("int"))
+        .withColumn("borough_year", C.interaction_key("borough", "year"))
+    )
+
+
 PANEL_COLUMNS = [
     "GEOID", "year", "OFNS_DESC", "crime_count", "borough", "first_planting_year", "ever_treated",
     "rel_year", "rel_year_binned", "cohort", "borough_year", "log_crime",
@@ -104,23 +117,14 @@ def build_panel(
     """The balanced panel: every land tract x year x category with its
     complaint count (0 if none) and treatment timing columns.
 
-    ``tract_ids`` holds one row per land GEOID with its borough.  The grid is
-    generated from parameters and joined to the already aggregated counts,
-    so its size depends on the tracts only, never on the complaints.
+    ``tract_ids`` holds one row per land GEOID with its borough.
     """
-    grid = tract_year_category_grid(tract_ids.select("GEOID", "borough"), config)
-    keyed = counts.filter(F.col("GEOID").isNotNull())
     p = (
-        grid.join(keyed, ["GEOID", "year", "OFNS_DESC"], "left")
+        complaint_grid(tract_ids, counts, config)
         .join(first.select("GEOID", "first_planting_year"), "GEOID", "left")
-        .withColumn("crime_count", F.coalesce(F.col("crime_count"), F.lit(0)).cast("long"))
         .withColumn("ever_treated", F.when(F.col("first_planting_year").isNotNull(), 1).otherwise(0).cast("int"))
-        .withColumn("year", F.col("year").cast("int"))
     )
-    p = timing_columns(p, config)
-    return p.withColumn("borough_year", C.interaction_key("borough", "year")).withColumn(
-        "log_crime", C.log_count("crime_count")
-    ).select(*PANEL_COLUMNS)
+    return timing_columns(p, config).withColumn("log_crime", C.log_count("crime_count")).select(*PANEL_COLUMNS)
 
 
 def unit_summary(tract_ids: DataFrame, first: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -166,3 +170,38 @@ def pool_categories(panel: DataFrame, label: str = POOLED_LABEL) -> DataFrame:
         .withColumn("log_crime", C.log_count("crime_count"))
         .select(*PANEL_COLUMNS)
     )
+
+
+def neighbour_exposure(land: DataFrame, summary: DataFrame) -> DataFrame:
+    """Neighbours of every tract of ``summary``: tracts of ``land`` whose
+    shapes share a vertex exactly.  A vertex belongs to the few tracts that
+    meet there, so the self-join on vertices stays in proportion to them."""
+    vertices = land.select("GEOID", F.explode(F.flatten(F.flatten("geometry.parts"))).alias("v")).distinct()
+    other = vertices.select(F.col("GEOID").alias("neighbour"), "v")
+    pairs = vertices.join(other, "v").filter("GEOID <> neighbour").select("GEOID", "neighbour").distinct()
+    status = summary.select(F.col("GEOID").alias("neighbour"), F.col("ever_treated").alias("t"), F.col("first_planting_year").alias("y"))
+    near = pairs.join(status, "neighbour").groupBy("GEOID").agg(
+        F.count("*").alias("neighbours"), F.sum("t").alias("treated_neighbours"), F.min("y").alias("first_neighbour_year")
+    )
+    zero = F.lit(0).cast("long")
+    return summary.join(near, "GEOID", "left").select(
+        "GEOID", "ever_treated", "first_planting_year", F.coalesce("neighbours", zero).alias("neighbours"),
+        F.coalesce("treated_neighbours", zero).alias("treated_neighbours"), "first_neighbour_year",
+    )
+
+
+def borough_agreement(complaints: DataFrame, index: ZoneIndex, tract_ids: DataFrame) -> DataFrame:
+    """Complaint rows by the borough they name (BORO_NM) and the borough whose
+    land tract contains their point; '' stands for none.  A point on a border
+    counts once for each different borough it touches."""
+    name = F.upper(F.trim(F.coalesce(F.col("BORO_NM"), F.lit(""))))
+    points = complaints.groupBy(name.alias("named"), "Longitude", "Latitude").agg(F.count("*").alias("n"))
+    boroughs = tract_ids.select("GEOID", F.upper("borough").alias("borough"))
+    located = (
+        points_in_zones(points, index, "Longitude", "Latitude", "left").join(boroughs, "GEOID", "left")
+        .select("named", "Longitude", "Latitude", "n", F.coalesce("borough", F.lit("")).alias("located")).distinct()
+    )
+    both = (F.col("named") != "") & (F.col("located") != "")
+    return located.groupBy("named", "located").agg(F.sum("n").alias("rows")).withColumn(
+        "agrees", F.when(both, F.col("named") == F.col("located"))
+    )

@@ -194,6 +194,7 @@ def nearest_zones(
     to its boundary, with that distance; ties go to the least zone id.
 
     No distance cap: the search window doubles until the answer is proven.
+    Points without finite coordinates have no nearest zone and no row.
     """
     s = index.cell
     ex0, ey0, ex1, ey1 = index.extent_cells
@@ -205,7 +206,8 @@ def nearest_zones(
     cells = index.cell_side().filter(~F.col("full")).select(
         F.col("id").alias("_zid"), F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), F.col("edges").alias("_cedges")
     )
-    base = points.select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
+    finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))  # false for NaN, which Spark orders last
+    base = points.filter(finite).select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
 
     spark = points.sparkSession
     shared_dir(spark)
@@ -255,6 +257,8 @@ def nearest_zones(
         if open_pts.isEmpty():
             break
         radius *= 2.0
+    else:
+        raise RuntimeError(f"no nearest zone found for {open_pts.count()} points in {max_rounds} rounds")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

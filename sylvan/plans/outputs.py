@@ -1,10 +1,11 @@
 """Jobs that save results or keep them current: CSV export, the full study
 run, the streaming counts and the batch-by-batch panel refresh.
 
-Outputs go to a folder passed by the caller, or, for the ``(spark,
-data_dir)`` entry points, to a folder under the session's shared folder
-named after the job and the input folder, so a rerun replaces (or, for the
-streams, resumes) the same outputs.
+Exports go to a folder under the session's shared folder named after the job
+and the input folder, so a rerun replaces them.  The jobs that keep state (the
+streams and the batch refresh) resume from the ``work_dir`` or ``store`` that
+the caller names; without one they start anew, so a table that was replaced
+under its old name is read again in full.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.operators import balance as B
 from sylvan.plans import queries as Q
 from sylvan.plans.study import Study
-from sylvan.session import shared_dir
+from sylvan.session import new_run_dir, shared_dir
 from sylvan.sources.csv import read_csv, write_csv
 from sylvan.streaming import complaints as S
 from sylvan.streaming import refresh as R
@@ -71,11 +72,13 @@ def run_full_study(spark: SparkSession, data_dir: str, config: StudyConfig = DEF
     return spark.createDataFrame(rows, "output string, rows long")
 
 
-def streaming_panel_counts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def streaming_panel_counts(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, work_dir: str | None = None
+) -> DataFrame:
     """Panel counts maintained by a streaming aggregation over the
     complaints table read as a stream; resumes from its checkpoint."""
     st = Study(spark, data_dir, config)
-    base = job_dir(spark, "streaming_panel_counts", data_dir)
+    base = work_dir or new_run_dir(spark, "streaming_panel_counts")
     out_dir = os.path.join(base, "updates")
     q = S.stream_panel_counts(S.complaint_stream(spark, data_dir), st.tract_index, out_dir,
                               os.path.join(base, "checkpoint"), config)
@@ -83,15 +86,18 @@ def streaming_panel_counts(spark: SparkSession, data_dir: str, config: StudyConf
     return S.panel_counts_from_stream(spark, st.tract_ids, out_dir, config)
 
 
-def streaming_complaint_tracts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def streaming_complaint_tracts(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, work_dir: str | None = None
+) -> DataFrame:
     """Complaint-tract pairs appended by a streaming query; exactly once."""
     st = Study(spark, data_dir, config)
-    base = job_dir(spark, "streaming_complaint_tracts", data_dir)
+    base = work_dir or new_run_dir(spark, "streaming_complaint_tracts")
     out_dir = os.path.join(base, "pairs")
     q = S.stream_complaint_tracts(S.complaint_stream(spark, data_dir), st.tract_index, out_dir,
                                   os.path.join(base, "checkpoint"), config)
     q.awaitTermination()
-    return spark.read.parquet(out_dir).select("CMPLNT_NUM", F.col("year").cast("int"), "OFNS_DESC", "GEOID")
+    pairs = spark.read.schema("CMPLNT_NUM long, year int, OFNS_DESC string, GEOID string").parquet(out_dir)
+    return pairs.select("CMPLNT_NUM", F.col("year").cast("int"), "OFNS_DESC", "GEOID")
 
 
 def refresh_panel_with_batches(
@@ -104,7 +110,7 @@ def refresh_panel_with_batches(
     """Apply complaint batches, in order, to the stored panel counts of the
     tracts and plantings in ``data_dir``; returns the stored counts."""
     st = Study(spark, data_dir, config)
-    store = store or job_dir(spark, "incremental_panel_refresh", data_dir)
+    store = store or new_run_dir(spark, "incremental_panel_refresh")
     for batch_id, rows in batches:
         R.apply_batch(spark, store, batch_id, rows, st.tract_index, st.tract_ids, config)
     return R.stored_panel(spark, store, st.tract_ids, config)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
+from sylvan.functions import columns as C
 from sylvan.operators import balance as B
 from sylvan.operators import describe as D
 from sylvan.operators import estimate as E
@@ -20,6 +21,7 @@ from sylvan.operators import panel as P
 from sylvan.operators import resample as R
 from sylvan.operators.spatial import points_in_zones
 from sylvan.plans.study import Study
+from sylvan.session import save_table
 
 Config = StudyConfig
 
@@ -37,14 +39,18 @@ def _estimates(df: DataFrame, by=("OFNS_DESC",)) -> DataFrame:
 
 # -- ingest -------------------------------------------------------------------
 
-def ingest_tracts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Land tracts: standardised ids, boroughs, water tracts removed."""
-    return _study(spark, data_dir, config).land
+def ingest_tracts(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Land tracts: standardised ids, boroughs, water tracts removed; saved."""
+    return save_table(_study(spark, data_dir, config).land, "land_tracts", out_dir)
 
 
-def ingest_complaints(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Study complaints with their offence year and coordinates."""
-    return _study(spark, data_dir, config).complaints
+def ingest_complaints(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Study complaints with their offence year and coordinates; saved."""
+    return save_table(_study(spark, data_dir, config).complaints, "study_complaints", out_dir)
 
 
 def complaint_rejections(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -97,9 +103,11 @@ def reproject_tract_vertices(spark: SparkSession, data_dir: str, config: Config
 
 # -- spatial joins ---------------------------------------------------------------
 
-def complaint_tract_pairs(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Study complaints with every land tract containing their point (shared edges match all)."""
-    return _study(spark, data_dir, config).pairs
+def complaint_tract_pairs(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Study complaints with every land tract containing their point (shared edges match all); saved."""
+    return save_table(_study(spark, data_dir, config).pairs, "complaint_tract_pairs", out_dir)
 
 
 def site_tract_assignment(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -147,14 +155,20 @@ def event_time_columns(spark: SparkSession, data_dir: str, config: Config = DEFA
     return P.event_time_columns(st.tract_ids, st.first, config)
 
 
-def build_panel(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """The balanced tract x year x category panel."""
-    return _study(spark, data_dir, config).panel
+def build_panel(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """The balanced tract x year x category panel; it and the tract summary are saved."""
+    st = _study(spark, data_dir, config)
+    save_table(st.summary, "tract_summary", out_dir)
+    return save_table(st.panel, "panel", out_dir)
 
 
-def unit_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """One row per land tract: treatment status, first planting year, borough, planted blocks."""
-    return _study(spark, data_dir, config).summary
+def unit_summary(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """One row per land tract: treatment status, first planting year, borough, planted blocks; saved."""
+    return save_table(_study(spark, data_dir, config).summary, "tract_summary", out_dir)
 
 
 def dense_tract_ids(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -197,9 +211,12 @@ def audit_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CO
 
 # -- event study ------------------------------------------------------------------
 
-def event_study(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Two-stage event-study estimates per category and binned event time."""
-    return _estimates(E.event_study(_study(spark, data_dir, config).panel, "any_crime", config=config))
+def event_study(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Two-stage event-study estimates per category and binned event time; saved."""
+    estimates = _estimates(E.event_study(_study(spark, data_dir, config).panel, "any_crime", config=config))
+    return save_table(estimates, "estimates", out_dir).orderBy("crime_type", "rel_year")
 
 
 def event_study_log_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -260,6 +277,29 @@ def residualized_outcomes(spark: SparkSession, data_dir: str, config: Config = D
     return r.select("GEOID", "year", "OFNS_DESC", F.col("y").cast("int").alias("any_crime"), "resid")
 
 
+def attach_group_means(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Untreated panel rows with their tract's, year's and category's mean outcome."""
+    panel = _study(spark, data_dir, config).panel.withColumn("any_crime", C.any_indicator("crime_count"))
+    return E.attach_group_means(panel, value="any_crime").select(
+        "GEOID", "year", "OFNS_DESC", "any_crime", F.col("unit_mean").alias("tract_mean"),
+        F.col("period_mean").alias("year_mean"), F.col("overall_mean").alias("grand_mean"),
+    )
+
+
+def borough_agreement(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Study complaints by the borough they name and the borough they lie in."""
+    st = _study(spark, data_dir, config)
+    return P.borough_agreement(
+        I.study_complaints(st.table("complaints"), config, keep=("BORO_NM",)), st.tract_index, st.tract_ids
+    )
+
+
+def neighbour_planting_exposure(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per land tract: bordering tracts, how many were planted, and since when."""
+    st = _study(spark, data_dir, config)
+    return P.neighbour_exposure(st.land, st.summary)
+
+
 def _fitted(spark, data_dir, config):
     st = _study(spark, data_dir, config)
     r = E.residualized_outcomes(st.panel)
@@ -392,6 +432,11 @@ def rollout(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG)
     return D.rollout(_study(spark, data_dir, config).panel)
 
 
+def rollout_table(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Newly treated tracts as a year by borough table, gaps 0."""
+    return D.rollout_pivot(D.rollout(_study(spark, data_dir, config).panel), config)
+
+
 def approx_rollout(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Newly treated tracts per borough and first planting year, from approximate distinct counts."""
     return D.rollout(_study(spark, data_dir, config).panel, approximate=True)
@@ -419,7 +464,8 @@ def cohort_event_means(spark: SparkSession, data_dir: str, config: Config = DEFA
 
 def borough_year_totals(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Study complaint totals per borough, year and category over land tracts, zeros included."""
-    return D.borough_year_totals(_study(spark, data_dir, config).panel)
+    st = _study(spark, data_dir, config)
+    return D.borough_year_totals(P.complaint_grid(st.tract_ids, st.counts, config))
 
 
 def crime_category_labels(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -62,6 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def save_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table.
+
+    It goes to ``out_dir/name``, replacing an earlier one, or without
+    ``out_dir`` to a new folder under the shared folder, so that tables of
+    earlier runs stay readable.
+    """
+    path = os.path.join(out_dir or new_run_dir(df.sparkSession, "saved"), name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -34,11 +34,12 @@ from sylvan.sources.tables import COMPLAINTS_SCHEMA
 
 
 def complaint_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``complaints`` table of a folder read as a file stream."""
-    reader = spark.readStream.schema(COMPLAINTS_SCHEMA).option("pathGlobFilter", "complaints.parquet")
+    """The ``complaints`` table of a folder, one file or a folder of part
+    files, read as a file stream."""
+    reader = spark.readStream.schema(COMPLAINTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, "complaints.parquet"))
 
 
 def stream_panel_counts(
