@@ -39,7 +39,8 @@ def complaint_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     reader = spark.readStream.schema(COMPLAINTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(os.path.join(data_dir, "complaints.parquet"))
+    # A plain stream path must be a folder; a pattern matches a file as well.
+    return reader.parquet(os.path.join(data_dir, "complaints.parque[t]"))
 
 
 def stream_panel_counts(
