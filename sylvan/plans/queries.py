@@ -56,27 +56,22 @@ def ingest_complaints(
 def complaint_rejections(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Raw complaint rows by the first study rule they fail ('kept' if none).
 
-    Counting needs no row id: the rows passing every rule are counted once,
-    and those in no tract once more through a left spatial join, where an
-    unmatched row yields exactly one null-tract row.
+    One scan: rows are first counted per reason, and per point where no rule
+    fails, so a point that touches several tracts still counts its rows once.
     """
     st = _study(spark, data_dir, config)
-    raw = st.table("complaints").select(I.rejection_reason(config).alias("reason"), "Latitude", "Longitude")
-    by_reason = raw.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    passing = raw.filter(F.col("reason").isNull())
-    no_tract = (
-        points_in_zones(passing, st.tract_index, "Longitude", "Latitude", "left")
-        .filter(F.col("GEOID").isNull())
-        .agg(F.count(F.lit(1)).alias("rows"))
+    reason = I.rejection_reason(config)
+    at = [F.when(reason.isNull(), F.col(c)).alias(c) for c in ("Longitude", "Latitude")]
+    points = st.table("complaints").select(reason.alias("failed"), *at).groupBy("failed", "Longitude", "Latitude").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    parts = (
-        by_reason.filter(F.col("reason").isNotNull())
-        .unionByName(by_reason.filter(F.col("reason").isNull()).select(F.lit("kept").alias("reason"), "rows"))
-        .unionByName(no_tract.select(F.lit("kept").alias("reason"), (-F.col("rows")).alias("rows")))
-        .unionByName(no_tract.select(F.lit("no_tract").alias("reason"), "rows"))
-        .groupBy("reason")
-        .agg(F.sum("rows").alias("rows"))
+    located = (
+        points_in_zones(points, st.tract_index, "Longitude", "Latitude", "left")
+        .select("failed", "Longitude", "Latitude", "n", F.col("GEOID").isNotNull().alias("inside"))
+        .distinct()
     )
+    verdict = F.coalesce("failed", F.when(F.col("inside"), "kept").otherwise("no_tract"))
+    parts = located.groupBy(verdict.alias("reason")).agg(F.sum("n").alias("rows"))
     reasons = ["category", "date", "year", "coordinates", "no_tract", "kept"]
     all_reasons = spark.createDataFrame([(r, i) for i, r in enumerate(reasons)], "reason string, _ord int")
     return (
