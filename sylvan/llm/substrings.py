@@ -13,8 +13,11 @@ and built in parts:
   paths, not by their words.
 * A task first combines what it has read: of equal windows it sends one, so a
   passage in a third of all documents costs a few rows for each task.
-* Each part of the tree is small, is read in order of its run and yields the
-  nodes with more than one leaf.
+* A run with more suffixes than one part may hold, such as a common line in
+  ever new surroundings, is extended: its suffixes are filed under the run and
+  a share of the paths beyond it.  Prefixes thus vary in length with the text.
+* Each part of the tree is small, is read in order of its prefix and yields
+  the nodes with more than one leaf.
 
 Defined cases: a null text has no words; texts shorter than a window keep all
 words; documents without an id count as places where a window occurs but lose
@@ -30,9 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.common import store, text_slices
+from sylvan.session import maybe_broadcast
 
 RUN = 8  # words of the run that suffixes are filed under
 HELD_WINDOWS = 2_000_000  # windows a task combines at once
+PART_WINDOWS = 1_000_000  # windows filed under one prefix
 PATH_BYTES = 6  # of a path's hash, beside the 8 bytes of its run
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -210,11 +215,35 @@ def _read_parts(batches):
         yield from spans(held)
 
 
-def repeated_windows(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def extend_crowded(filed: DataFrame, most: int) -> DataFrame:
+    """Rows of _ROW with every run of more than ``most`` windows replaced by
+    longer prefixes, one window in a row.  Equal windows stay together."""
+    runs = filed.filter("paths is not null").groupBy("run").agg(F.sum("count").alias("held")).filter(F.col("held") > most)
+    crowded = store(runs.select(F.col("run").alias("crowded"), F.ceil(F.col("held") / most).alias("parts")), "crowded-runs")
+    crowded = maybe_broadcast(crowded, 64 * crowded.count())
+
+    def window(i):
+        path = F.substring("paths", i * PATH_BYTES + 1, F.lit(PATH_BYTES))
+        prefix = F.xxhash64("run", F.pmod(F.xxhash64(path), F.col("parts")))
+        return F.struct(prefix.alias("run"), "id", (F.col("start") + i).alias("start"), F.lit(1).cast("long").alias("count"), path.alias("paths"))
+
+    each = F.transform(F.sequence(F.lit(0), F.col("count").cast("int") - 1), window)
+    whole = F.array(F.struct("run", "id", "start", "count", "paths"))
+    return (
+        filed.join(crowded, F.col("run") == F.col("crowded"), "left")
+        .select(F.explode(F.when(F.col("parts").isNull(), whole).otherwise(each)).alias("row"))
+        .select("row.*")
+    )
+
+
+def repeated_windows(
+    docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text", part_windows: int = PART_WINDOWS
+) -> DataFrame:
     """(id, start, count): ``count`` windows from word ``start`` on repeat."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    filed = rows.mapInArrow(lambda batches: _file_suffixes(batches, length), "run long, id long, start long, count long, paths binary")
     return (
-        rows.mapInArrow(lambda batches: _file_suffixes(batches, length), "run long, id long, start long, count long, paths binary")
+        extend_crowded(store(filed, "filed-suffixes"), part_windows)
         .repartition("run").sortWithinPartitions("run")
         .mapInArrow(_read_parts, "id long, start long, count long")
     )
@@ -232,11 +261,13 @@ def _cut(text: str | None, spans, length: int) -> tuple[int, int, str]:
     return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
-def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text", part_windows: int = PART_WINDOWS
+) -> DataFrame:
     """Every document without the words of repeated windows: id, n_words,
     n_removed and kept (the other words, joined by one space)."""
     spans = store(
-        repeated_windows(docs, length, id_col, text_col).filter("id is not null")
+        repeated_windows(docs, length, id_col, text_col, part_windows).filter("id is not null")
         .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")),  # one document's own
         "repeated-windows",
     )

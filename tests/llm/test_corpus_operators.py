@@ -142,6 +142,8 @@ def test_repeated_passages_go(docs, rows, no_docs):
         gone = {b for a in range(len(w) - length + 1) if seen[tuple(w[a : a + length])] > 1 for b in range(a, a + length)}
         want.add((i, len(w), len(gone), b" ".join(x for b, x in enumerate(w) if b not in gone).decode()))
     assert {tuple(r) for r in substrings.remove_repeats(docs).collect()} == want
+    # Nearly every run is crowded and gets longer prefixes.
+    assert {tuple(r) for r in substrings.remove_repeats(docs, part_windows=3).collect()} == want
     assert any(0 < n < total for _, total, n, _ in want)
     assert substrings.remove_repeats(no_docs).count() == 0
 
