@@ -217,7 +217,8 @@ def _read_parts(batches):
 
 def extend_crowded(filed: DataFrame, most: int) -> DataFrame:
     """Rows of _ROW with every run of more than ``most`` windows replaced by
-    longer prefixes, one window in a row.  Equal windows stay together."""
+    longer prefixes, one window in a row.  Equal windows stay together.
+    ``filed`` is computed twice, which costs less than writing it."""
     runs = filed.filter("paths is not null").groupBy("run").agg(F.sum("count").alias("held")).filter(F.col("held") > most)
     crowded = store(runs.select(F.col("run").alias("crowded"), F.ceil(F.col("held") / most).alias("parts")), "crowded-runs")
     crowded = maybe_broadcast(crowded, 64 * crowded.count())
@@ -243,7 +244,7 @@ def repeated_windows(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     filed = rows.mapInArrow(lambda batches: _file_suffixes(batches, length), "run long, id long, start long, count long, paths binary")
     return (
-        extend_crowded(store(filed, "filed-suffixes"), part_windows)
+        extend_crowded(filed, part_windows)
         .repartition("run").sortWithinPartitions("run")
         .mapInArrow(_read_parts, "id long, start long, count long")
     )
