@@ -20,8 +20,9 @@ from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.operators import balance as B
 from sylvan.plans import queries as Q
 from sylvan.plans.study import Study
-from sylvan.session import new_run_dir, shared_dir
+from sylvan.session import new_run_dir, save_table, shared_dir
 from sylvan.sources.csv import read_csv, write_csv
+from sylvan.sources.raw import RawFiles, raw_tables
 from sylvan.streaming import complaints as S
 from sylvan.streaming import refresh as R
 
@@ -32,11 +33,10 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(shared_dir(spark), job, digest)
 
 
-def study_outputs(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+def study_outputs(st: Study) -> dict[str, DataFrame]:
     """The four saved tables of a study run, sharing one set of stages."""
-    st = Study(spark, data_dir, config)
-    estimates = Q._estimates(Q.E.event_study(st.panel, "any_crime", config=config))
-    features = B.demographic_features(st.table("acs_batch1"), st.table("acs_batch2"), config)
+    estimates = Q._estimates(Q.E.event_study(st.panel, "any_crime", config=st.config))
+    features = B.demographic_features(st.table("acs_batch1"), st.table("acs_batch2"), st.config)
     moments = B.arm_moments(B.features_with_treatment(features, st.summary))
     balance = B.balance_table(moments, B.welch_tests(moments))
     return {"panel": st.panel, "tract_summary": st.summary, "estimates": estimates, "balance": balance}
@@ -57,7 +57,7 @@ def export_csv(outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 def export_results_csv(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Save panel, tract summary, estimates and balance table as CSV."""
-    return export_csv(study_outputs(spark, data_dir, config), job_dir(spark, "export_results_csv", data_dir))
+    return export_csv(study_outputs(Study(spark, data_dir, config)), job_dir(spark, "export_results_csv", data_dir))
 
 
 def run_full_study(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -65,13 +65,22 @@ def run_full_study(spark: SparkSession, data_dir: str, config: StudyConfig = DEF
     (Parquet, replaced on rerun); one row per output with its row count."""
     out_dir = job_dir(spark, "run_full_study", data_dir)
     rows = []
-    for name, df in study_outputs(spark, data_dir, config).items():
+    for name, df in study_outputs(Study(spark, data_dir, config)).items():
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "output string, rows long")
 
 
+def study_from_files(
+    spark: SparkSession, files: RawFiles, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Downloaded files to saved panel, tract summary, estimates and balance
+    table (Parquet under ``out_dir``, replaced on rerun); returns the panel."""
+    outputs = study_outputs(Study(spark, config=config, tables=raw_tables(spark, files)))
+    return {name: save_table(df, name, out_dir) for name, df in outputs.items()}["panel"]
+
+
 def streaming_panel_counts(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, work_dir: str | None = None
 ) -> DataFrame:

@@ -17,11 +17,13 @@ from sylvan.operators import balance as B
 from sylvan.operators import describe as D
 from sylvan.operators import estimate as E
 from sylvan.operators import ingest as I
+from sylvan.operators import matching as M
 from sylvan.operators import panel as P
+from sylvan.operators import proximity as N
 from sylvan.operators import resample as R
 from sylvan.operators.spatial import points_in_zones
 from sylvan.plans.study import Study
-from sylvan.session import save_table
+from sylvan.session import cut_lineage, save_table
 
 Config = StudyConfig
 
@@ -116,6 +118,14 @@ def nearest_land_tract(spark: SparkSession, data_dir: str, config: Config = DEFA
     return P.nearest_land_tract(st.sites, st.projected_index)
 
 
+def crime_near_planted_blocks(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, metres: float = 100.0
+) -> DataFrame:
+    """Study complaints within ``metres`` of planted blocks, by category and years since planting."""
+    st = _study(spark, data_dir, config)
+    return N.crime_near_sites(cut_lineage(st.sites), st.complaints, metres, config)
+
+
 # -- panel ------------------------------------------------------------------------
 
 def tract_first_planting(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -488,6 +498,11 @@ def features_with_treatment(spark: SparkSession, data_dir: str, config: Config =
     return B.features_with_treatment(demographic_features(spark, data_dir, config), st.summary)
 
 
+def matched_controls(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """For every planted tract the never-planted tract most like it in demographics."""
+    return M.matched_controls(features_with_treatment(spark, data_dir, config))
+
+
 def arm_moments(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Count, mean and sample SD of each feature for treated and never-treated tracts."""
     return B.arm_moments(features_with_treatment(spark, data_dir, config))

@@ -2,7 +2,8 @@
 of raw tables.
 
 ``Study`` reads ``tracts``, ``plantings``, ``complaints``, ``acs_batch1`` and
-``acs_batch2`` from one folder with fixed schemas and exposes each stage as a
+``acs_batch2`` from one folder with fixed schemas, or takes them as DataFrames
+by name (see ``sylvan.sources.raw`` for downloaded files), and exposes each stage as a
 lazily built DataFrame.  Stages whose size is bounded by the tracts (land
 tract ids, the tract indexes, the panel) and the site assignment are
 checkpointed in the session's shared folder once built: later plans start
@@ -25,14 +26,21 @@ from sylvan.sources.tables import read_table
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        config: StudyConfig = DEFAULT_CONFIG,
+        tables: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        self.tables = tables or {}
         shared_dir(spark)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     # -- tracts -------------------------------------------------------------
     @cached_property
