@@ -4,15 +4,16 @@ Every document has a fixed pseudo-random position.  A source whose target is r
 times its size takes each document floor(r) times, and once more the documents
 up to a position threshold that spends the rest of its budget.  The threshold
 comes from a histogram of sizes by position bucket; only the bucket in which
-the budget runs out is looked at document by document.  The document there
-would overrun the budget, so it is passed over and a nested threshold spends
-what is left on smaller documents behind it, until the rest is negligible.
-No step sorts the documents, and the decision is a plain filter on position
-and size.  All work is in DataFrame functions.
+the budget runs out is looked at document by document.  Of the document there,
+the first words are taken that the budget still holds, so a source meets its
+target to the word, however few or long its documents are.  No step sorts the
+documents, and the decision is a plain filter on position.  All work is in
+DataFrame functions.
 
 Defined cases: a null text has size 0; a document without words is never
 taken; a null source is a source of its own, last in order; documents that
-share an id share a position and are taken or left together when of one size.
+share an id share a position, and where the budget runs out among them each
+gives the same share of its words, rounded down.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from sylvan.llm.common import store, word_count
 
 POSITION_BITS = 48
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def position(id_col: str, seed: int) -> Column:
@@ -67,90 +69,54 @@ def source_targets(
     )
 
 
-def _spend(placed: DataFrame, state: DataFrame) -> DataFrame:
-    """One nested threshold: spend what is left of each source's budget on the
-    documents behind ``passed`` that fit into it."""
-    fitting = placed.join(
-        state.select(F.col("source").alias("s"), "passed", "left", "bucket_bits"), F.col("source").eqNullSafe(F.col("s"))
-    ).filter("place > passed and size <= left and size > 0")
-    bucket = F.expr(f"shiftright(place, {POSITION_BITS} - bucket_bits)")
-    histogram = fitting.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("held"))
-    running = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edge = (
-        histogram.withColumn("spent", F.coalesce(F.sum("held").over(running), F.lit(0)))
-        .join(state.select(F.col("source").alias("s"), "left"), F.col("source").eqNullSafe(F.col("s")))
-        .filter("spent <= left and spent + held > left")
-        .select(F.col("source").alias("edge_source"), F.col("bucket").alias("edge"), "spent")
-    )
-    within = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing = (
-        fitting.withColumn("bucket", bucket)
-        .join(edge, F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("bucket") == F.col("edge")))
-        .withColumn("upto", F.col("spent") + F.sum("size").over(within))
-        .groupBy("source")
-        .agg(
-            F.min(F.when(F.col("upto") > F.col("left"), F.col("place"))).alias("stop"),
-            F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("used"),
-            F.max("spent").alias("base"),
-        )
-        .select(F.col("source").alias("c"), "stop", F.coalesce("used", "base").alias("used"))
-    )
-    all_fit = fitting.groupBy("source").agg(F.sum("size").alias("all_sizes")).select(F.col("source").alias("a"), "all_sizes")
-    last = F.lit(1 << POSITION_BITS)
-    return (
-        state.join(crossing, F.col("source").eqNullSafe(F.col("c")), "left")
-        .join(all_fit, F.col("source").eqNullSafe(F.col("a")), "left")
-        .select(
-            "source", "docs", "source_size", "target", "copies", "bucket_bits",
-            F.coalesce("stop", last).alias("passed"),
-            (F.col("left") - F.coalesce("used", "all_sizes", F.lit(0))).alias("left"),
-            F.concat(
-                "ranges",
-                F.array(F.struct(
-                    F.col("passed").alias("above"), F.coalesce("stop", last).alias("below"), F.col("left").alias("fits")
-                )),
-            ).alias("ranges"),
-        )
-    )
-
-
-def mix_plan(
-    sizes: DataFrame, targets: DataFrame, tolerance: float = 0.0005, rounds: int = 12
-) -> DataFrame:
-    """The decision of every source: whole copies of each document, and the
-    position ranges (with the largest size that fits) taken once more.
-
-    Nested thresholds are added until every source is within ``tolerance`` of
-    its target or nothing smaller fits; each leaves less than the size of one
-    document that did not fit, so ``rounds`` is reached by rare ties only.
-    """
+def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The decision of every source: ``copies`` of each document, once more
+    those placed before ``stop``, and of the ``held`` words placed at ``stop``
+    the number ``rest``."""
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    state = store(
+    budgets = store(
         targets.withColumn("copies", copies.cast("long")).select(
             "*",
             # About as many buckets as documents in each.
             F.ceil(F.log2(F.col("docs") + 1) / 2).cast("int").alias("bucket_bits"),
-            F.lit(-1).cast("long").alias("passed"),
             F.round(F.col("target") - F.col("copies") * F.col("source_size")).cast("long").alias("left"),
-            F.array().cast("array<struct<above:bigint,below:bigint,fits:bigint>>").alias("ranges"),
         ),
-        "mix-state",
+        "mix-budgets",
     )
-    for _ in range(rounds):
-        open_sources = state.filter(
-            (F.col("left") > F.col("target") * tolerance) & (F.col("passed") < (1 << POSITION_BITS))
-        )
-        if open_sources.isEmpty():
-            break
-        state = store(_spend(sizes, state), "mix-state")
-    return state
+    placed = (
+        sizes.filter("size > 0")
+        .join(budgets.select(F.col("source").alias("s"), "left", "bucket_bits"), F.col("source").eqNullSafe(F.col("s")))
+        .select("source", "size", "place", "left", F.expr(f"shiftright(place, {POSITION_BITS} - bucket_bits)").alias("bucket"))
+    )
+    earlier = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    edge = (
+        placed.groupBy("source", "left", "bucket").agg(F.sum("size").alias("held"))
+        .withColumn("spent", F.coalesce(F.sum("held").over(earlier.orderBy("bucket")), F.lit(0)))
+        .filter("spent <= left and spent + held > left")
+        .select(F.col("source").alias("edge_source"), F.col("bucket").alias("edge"), "spent")
+    )
+    stops = (
+        placed.join(edge, F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("bucket") == F.col("edge")))
+        .groupBy("source", "left", "spent", "place").agg(F.sum("size").alias("held"))
+        .withColumn("rest", F.expr("left - spent") - F.coalesce(F.sum("held").over(earlier.orderBy("place")), F.lit(0)))
+        .filter("rest >= 0 and rest < held")
+        .select(F.col("source").alias("c"), F.col("place").alias("stop"), "rest", "held")
+    )
+    plan = budgets.join(stops, F.col("source").eqNullSafe(F.col("c")), "left").select(
+        "source", "source_size", "target", "copies", F.coalesce("stop", F.lit(1 << POSITION_BITS)).alias("stop"), "rest", "held"
+    )
+    return store(plan, "mix-plan")
+
 
+def _once_more() -> Column:
+    """Words taken of a document besides its source's whole copies."""
+    part = F.expr("size * rest div held")
+    return F.when(F.col("place") < F.col("stop"), F.col("size")).when(F.col("place") == F.col("stop"), part).otherwise(0)
 
-def _times(size: Column, place: Column) -> Column:
-    """How often a document is taken, by its source's copies and ranges."""
-    copies, ranges = F.col("copies"), F.col("ranges")
-    again = F.exists(ranges, lambda r: (place > r["above"]) & (place < r["below"]) & (size <= r["fits"]))
-    return F.when(size > 0, copies + again.cast("long")).otherwise(F.lit(0).cast("long"))
+
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``."""
+    return F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), count.cast("int")), "")
 
 
 def mix_sizes(
@@ -173,20 +139,24 @@ def mixed_amounts(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     sizes, plan = mix_sizes(docs, id_col, **options)
     return sizes.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
-        (F.col("size") * _times(F.col("size"), F.col("place"))).alias("taken"),
+        (F.col("size") * F.col("copies") + _once_more()).alias("taken"),
     )
 
 
 def mix_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7, **targets
 ) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it."""
+    """The mixed corpus: every row of ``docs`` as often as the mix takes it.
+    A row taken in part has the first words of its text."""
     _, plan = mix_sizes(docs, id_col, text_col, source_col, seed, **targets)
     row = docs.select(
         F.struct("*").alias("row"), F.col(source_col).alias("of"), word_count(F.col(text_col)).alias("size"),
         position(id_col, seed).alias("place"),
     )
-    taken = row.join(plan.select("source", "copies", "ranges"), F.col("of").eqNullSafe(F.col("source"))).select(
-        "row", F.explode(F.array_repeat(F.lit(0), _times(F.col("size"), F.col("place")).cast("int")))
-    )
-    return taken.select("row.*")
+    amounts = F.concat(F.array_repeat("size", F.col("copies").cast("int")), F.array(_once_more()))
+    taken = row.join(plan.drop("source_size", "target"), F.col("of").eqNullSafe(F.col("source"))).select(
+        "row", "size", F.explode(amounts).alias("words")
+    ).filter("words > 0")
+    text = F.col("row")[text_col]
+    cut = F.when(F.col("words") < F.col("size"), first_words(text, F.col("words"))).otherwise(text)
+    return taken.select(F.col("row").withField(text_col, cut).alias("row")).select("row.*")

@@ -90,16 +90,35 @@ def test_mix_meets_targets(docs, rows, no_docs):
         assert r.target == pytest.approx(want[source[r.doc_id]])
         taken[source[r.doc_id]] += r.taken
     assert len(found) == len(rows)
-    for s in weights:
-        # Whole documents only: what is missing is negligible or less than any document that could be added.
-        missing, least = want[s] - taken[s], want[s] // per_source[s]
-        could_add = [r["size"] for r in found if source[r.doc_id] == s and r["size"] and r.taken == least * r["size"] < 2 * r["size"]]
-        assert -1 <= missing and (missing <= 1 + want[s] * 0.0005 or missing < min(could_add))
-    mixed = Counter(r.doc_id for r in mixing.mix_documents(docs).select("doc_id").collect())
-    assert mixed == Counter({r.doc_id: r.taken // r["size"] for r in found if r.taken})
+    assert all(abs(want[s] - taken[s]) <= 1 for s in weights)
+    text, copies, words = {i: t for i, t, _ in rows}, Counter(), Counter()
+    for r in mixing.mix_documents(docs).collect():
+        copies[r.doc_id] += 1
+        words[r.doc_id] += len(r.text.encode().split())
+        assert r.text == text[r.doc_id] or text[r.doc_id].startswith(r.text)
+    assert words == Counter({r.doc_id: r.taken for r in found if r.taken})
+    assert copies == Counter({r.doc_id: -(-r.taken // r["size"]) for r in found if r.taken})
     assert mixing.mixed_amounts(no_docs).count() == 0
 
 
+def test_mix_meets_targets_of_few_and_long_documents(spark):
+    made = [(i, "w " * 100, "a") for i in range(10)] + [(10, " x\n" * 1000, "b"), (11, "y " * 700, "c"), (12, "z " * 90, "c")]
+    made += [(None, "v " * 50, "d")] * 20  # without ids
+    table = spark.createDataFrame(made, "doc_id long, text string, source string")
+    for share in (0.3, 0.5, 1.5):
+        amounts = mixing.mixed_amounts(table, share=share).collect()
+        size, taken, target = Counter(), Counter(), {}
+        for r in amounts:
+            s = "d" if r.doc_id is None else "abcc"[max(0, r.doc_id - 9)]
+            size[s], taken[s], target[s] = size[s] + r["size"], taken[s] + r.taken, r.target
+        assert all(0 < target[s] <= 2 * size[s] for s in "abcd")
+        assert all(abs(taken[s] - target[s]) <= 1 for s in "abc") and -1 <= target["d"] - taken["d"] <= 20
+        mixed = Counter()
+        for r in mixing.mix_documents(table, share=share).collect():
+            mixed[r.source] += len(r.text.split())
+        assert mixed == taken
+
+
 def test_near_copies(docs, rows, no_docs):
     prints = {i: simhash.fingerprint(t, 4) for i, t, _ in rows}
     component = {i: i for i in prints}
