@@ -15,8 +15,10 @@ result; further columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,14 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 
 def load_encoder(folder: str):
-    """A function from a text to its ids; special tokens' names are plain text."""
+    """A function from a text to its ids.  The vocabulary's added tokens, such
+    as ``<|endoftext|>``, are one id each wherever a text holds them."""
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(VOCABULARY, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(os.path.join(folder, f"{VOCABULARY}.json"), encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    encoding = tiktoken.Encoding(VOCABULARY, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def piece_lengths(rest: int, capacity: int) -> list[int]:

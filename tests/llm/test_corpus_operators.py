@@ -192,6 +192,22 @@ def test_packing_round_trip(docs, rows, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_added_tokens_are_one_id(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    texts = [f"one {end} two", end, f"{end}{end}\n\n{end} x", f"a  {end}  b", "<|endoftext|", f"É{end}é", f"<|{end}|>"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for p in sorted(packing.pack_documents(table).collect(), key=lambda p: p.start):
+        found[p.doc_id] += np.frombuffer(p.ids, "<u4").tolist()
+    assert found[0] == [505, 220, 50256, 734, 0]
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+
+
 def test_archives_resolve_revisits(spark, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" + "text " * 300
     pages = [(1, "http://a", long), (2, None, long), (9, "http://b\r\nX: y", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "v", long + "!")]
