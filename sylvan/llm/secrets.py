@@ -1,20 +1,26 @@
 """Finding credentials in text, with a random forest against lookalikes.
 
-Every long unbroken run of letters, digits and ``+/_-=`` that holds a digit is
-a candidate.  Digests, file names and identifiers look the same, so a forest
-trained on labelled findings judges each candidate by its length, how its
-characters follow each other, how much of it common words cover, whether it is
-part of a path, and the words before it.
-
-Defined cases: a null text has no candidates; equal candidates at different
-places are separate findings; a null id is kept; an empty table gives an empty
-result; further columns are ignored.
+Candidates are every value that is assigned (``name = value``, ``name: value``),
+follows ``bearer`` or stands as the password in an address, whatever its length
+and characters, and every long unbroken run of letters, digits and ``+/_-=``
+that holds a digit.  Digests, file names, identifiers and plain words stand in
+the same places, so a forest trained on labelled findings judges each candidate
+by its length, how its characters follow each other, how much of it common
+words cover, whether it is part of a path, and the words before it.
+
+Defined cases: a quoted value ends at its closing quote, any other at white
+space, a quote or the next assignment, without closing punctuation; a long run
+inside a value of further characters is a candidate of its own; a null text has
+no candidates; equal candidates at different places are separate findings; a
+null id is kept; an empty table gives an empty result; further columns are
+ignored.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -24,7 +30,19 @@ from pyspark.sql import functions as F
 
 from sylvan.llm.common import store, text_slices
 
-CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*\d)[A-Za-z0-9+/_=-]{16,}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+VALUE = re.compile(
+    r"""
+    ://[^\s/:@"'`]*:(?P<password>[^\s/"'`]+)@
+    | (?: [=:](?!//)[=>]*[ \t]* | (?<![A-Za-z0-9])(?i:bearer)[ \t]+ )
+      (?: (?P<quote>\\*["'`])(?i:(?:bearer|basic)[ \t]+)?
+          (?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n]))++)(?P=quote)
+        | \\*["'`]?(?i:(?:bearer|basic)[ \t]+)?
+          (?P<bare>(?:(?![&,;][\w.-]*+\\*["'`]?[=:])[^\s"'`])++) )
+    """,
+    re.VERBOSE,
+)
+CLOSING = ".,;:)]}>"  # punctuation that ends a sentence or list, not a value
 WORDS_BEFORE = 3
 WORD_SLOTS = 64  # places that the words before a candidate are hashed to
 REACH = 64  # characters of context looked at on either side
@@ -50,7 +68,32 @@ def candidate_features(before: str, value: str, after: str) -> list[float]:
         slots[zlib.crc32(word.encode()) % WORD_SLOTS] = 1.0
     quoted = float(before[-1:] in ("'", '"') and after[:1] == before[-1:])
     assigned = float(re.search(r"[=:]\s*['\"]?$", before) is not None)
-    return [float(len(value)), len(set(value)) / len(value), changes, covered, *shares, hexadecimal, path, quoted, assigned, *slots]
+    address = float(after[:1] == "@" and re.search(r"://[^\s/]*:$", before) is not None)
+    spaces = sum(map(str.isspace, value)) / len(value)
+    return [
+        float(len(value)), len(set(value)) / len(value), changes, covered, *shares, hexadecimal, path, quoted, assigned, address, spaces, *slots
+    ]
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``, in order."""
+    values = []
+    for m in VALUE.finditer(text):
+        a, b = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            b = a + len(m[m.lastgroup].rstrip(CLOSING))
+        if a < b:
+            values.append((a, b))
+    starts, spans = [a for a, _ in values], set(values)
+    for m in RUN.finditer(text):
+        a, b = m.span()
+        # A value inside the run stands for itself; what is before it is judged apart.
+        i = bisect_right(starts, a)
+        if i < len(starts) and starts[i] < b:
+            b = starts[i]
+        if RUN.fullmatch(text, a, b):
+            spans.add((a, b))
+    return sorted(spans)
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,10 +105,10 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for part in text_slices(batches, 1):
             at, found = [], []
             for i, text in enumerate(part.column(1).to_pylist()):
-                for m in CANDIDATE.finditer(text or ""):
-                    a, b = m.span()
+                for a, b in candidate_spans(text or ""):
                     at.append(i)
-                    found.append((a, b - a, m[0], candidate_features(text[max(0, a - REACH) : a], m[0], text[b : b + REACH])))
+                    value = text[a:b]
+                    found.append((a, b - a, value, candidate_features(text[max(0, a - REACH) : a], value, text[b : b + REACH])))
             if at:
                 types = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]

@@ -304,6 +304,35 @@ def test_tool_calls_are_linked_and_checked(spark):
     assert by["tool", "zz"].problem == "no call"
 
 
+def test_values_of_any_form_are_candidates():
+    # Invented credentials.
+    key, run = "AKIA" + "Q7" * 8, "f00d" * 6
+    for text, want in [
+        ('password = "hunter2-xyz9"', ["hunter2-xyz9"]),
+        ('password = "Tr0ub4dor&3.Zebra!9"', ["Tr0ub4dor&3.Zebra!9"]),
+        ("password: Tr0ub4dor&3.Zebra!9, and", ["Tr0ub4dor&3.Zebra!9"]),
+        ("api_key: AbCdEfGhIjKlMnOpQrStUvWx", ["AbCdEfGhIjKlMnOpQrStUvWx"]),
+        ("postgres://app:s3c/ret", ["s3c/ret"]),
+        ("postgres://app:p@ss!w@db:5432/main", ["p@ss!w", "5432/main"]),
+        (f"密钥{key} é{key}", [key, key]),
+        ("Authorization: Bearer abc.def", ["abc.def"]),
+        ("a bearer x-1 b", ["x-1"]),
+        ('{"Authorization": "Basic YTpi", "n":1,"pw":"it\'s \\" me"}', ["YTpi", "1", "it's \\\" me"]),
+        (r'"{\"pw\": \"abc\"}"', ["abc"]),
+        ("?user=me&key=k1&z=", ["me", "k1"]),
+        (f"token={run} {run}=x", [run, run + "=", "x"]),
+        (f'note: "{run} is it"', [run, f"{run} is it"]),
+        ("pw='open", ["open"]),
+        ("see https://example.com/a :: = \n", []),
+    ]:
+        assert [text[a:b] for a, b in secrets.candidate_spans(text)] == want, text
+
+
+def test_hostile_texts_are_scanned_in_linear_time():
+    for piece in ("a:", "=\"", "://a:", "&a", ":'\\", "&", "= ", "a", "0=", "bearer "):
+        secrets.candidate_spans(piece * 200_000)
+
+
 def test_secrets_are_told_from_lookalikes(spark):
     # Invented credentials and digests.
     value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
