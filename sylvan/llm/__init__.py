@@ -13,4 +13,7 @@ them to a folder of tables.  Nothing else in the library imports this package.
 * ``toolchat``     linking tool calls with their results in conversations
 * ``secrets``      finding credentials with a random forest against lookalikes
 * ``search``       exact top-k inner-product search
+* ``collocations`` phrases whose words occur together more often than apart
+* ``minhash``      near copies by the similarity of their word shingles
+* ``spelling``     words grouped with their spelling variants
 """

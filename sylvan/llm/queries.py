@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm import exact_dedup, mixing, packing, quality, search, simhash, substrings, warc
+from sylvan.llm import collocations, exact_dedup, minhash, mixing, packing, quality, search, simhash, spelling, substrings, warc
 from sylvan.llm.common import read
 from sylvan.session import new_run_dir
 
@@ -78,3 +78,20 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     that occur anywhere else."""
     cut = substrings.remove_repeats(read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, of 30 occurrences or more."""
+    return collocations.collocations(read(spark, data_dir, "documents"), least=30, most=2000)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share 85% of their shingles."""
+    return minhash.similarity_groups(read(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual form of every word of seven letters or more, after leaving out a
+    letter in one of 31 words, which gives the texts misspellings to find."""
+    words = spelling.word_counts(read(spark, data_dir, "documents"), shortest=7, least=2, slips=31)
+    return spelling.spelling_variants(words, times=10)
