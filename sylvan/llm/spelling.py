@@ -6,7 +6,7 @@ that character is the same for all words that differ there only.  It is also
 the whole rotation of the word without that character.  So in the order of all
 rotations, words one replacement apart share a prefix, and a word one deletion
 away is that prefix.  Each prefix names a group with at most one word for each
-character of the alphabet.
+character of the alphabet.  The rotations of long words are named by digests.
 
 A group reports to each of its words how many neighbours it found there and
 which is the commonest.  A pair differs at one position only, and of a run of
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from sylvan.llm.common import store, text_slices
 
 END = "$"  # stands in no word
+LONG = 64  # characters from which rotations are named by digests
 LETTERS = "A-Za-zÀ-ÿ"
 
 
@@ -53,13 +55,12 @@ def word_counts(
 
     def count(batches):
         def rows_of(counts):
-            words = list(counts)
-            for a in range(0, len(words), 50_000):
-                part = words[a : a + 50_000]
-                yield pa.record_batch([pa.array(part, pa.string()), pa.array([counts[w] for w in part], pa.int64())], names=["word", "n"])
+            batch = pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+            yield from text_slices([batch], 0)
 
-        counts = Counter()
+        counts, read = Counter(), 0
         for part in text_slices(batches, 1, 2 << 20):
+            read += part.nbytes
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 found = run.findall((text or "").encode().lower().decode())
                 if slips:
@@ -67,18 +68,44 @@ def word_counts(
                         counts[with_slips(doc_id, word, slips)] += n
                 else:
                     counts.update(found)
-            if len(counts) > 500_000:
+            if len(counts) > 500_000 or read > 64 << 20:
                 yield from rows_of(counts)
-                counts = Counter()
+                counts, read = Counter(), 0
         yield from rows_of(counts)
 
     found = rows.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return found.filter((F.col("n") >= least) & (F.length("word") >= shortest))
 
 
-def neighbours(words: DataFrame) -> DataFrame:
-    """For every word of ``words`` (word, n) with others one edit away: word,
-    n_near (their number), form and form_n (the commonest of them)."""
+def _long_turns(batches):
+    """Rotations of long words (place, word), named by digests of what stands
+    before and behind the edited character, which takes linear time."""
+    types = (pa.int64(), pa.string(), pa.string())
+    for batch in batches:
+        for place, word in zip(*(c.to_pylist() for c in batch.columns)):
+            before, behind = (_digests(w) for w in (word, word[::-1]))
+            turns = [(place, before[i] + behind[len(word) - i], "whole") for i in range(len(word) + 1)]
+            if len(word) > LONG:
+                kinds = ["again" if a == b else "edited" for a, b in zip(" " + word, word)]
+                turns += [(place, before[i] + behind[len(word) - i - 1], kind) for i, kind in enumerate(kinds)]
+            for a in range(0, len(turns), 50_000):
+                part = zip(*turns[a : a + 50_000])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(part, types)], names=["place", "prefix", "kind"])
+
+
+def _digests(word: str) -> list[str]:
+    """Digest of the first 0, 1, 2, ... characters of ``word``."""
+    state = blake2b(digest_size=12)
+    out = [state.hexdigest()]
+    for character in word:
+        state.update(character.encode())
+        out.append(state.hexdigest())
+    return out
+
+
+def rotations(words: DataFrame) -> DataFrame:
+    """(place, prefix, kind) of every word of ``words`` (place, word): its whole
+    rotations, and those without their last, ``edited`` character."""
     turned = F.expr(f"""
         transform(sequence(0, length(word)), i -> struct(
             concat(substring(word, i + 1), '{END}', substring(word, 1, i)) AS prefix, 'whole' AS kind))""")
@@ -87,18 +114,23 @@ def neighbours(words: DataFrame) -> DataFrame:
         transform(sequence(1, length(word)), i -> struct(
             concat(substring(word, i + 1), '{END}', substring(word, 1, i - 1)) AS prefix,
             if(i > 1 AND substring(word, i, 1) = substring(word, i - 1, 1), 'again', 'edited') AS kind))""")
-    rotations = words.select("word", "n", F.explode(F.concat(turned, edited)).alias("turn")).select("word", "n", "turn.*")
-    member = F.struct((-F.col("n")).alias("order"), "word", "kind")
+    short = words.filter(F.length("word") <= LONG).select("place", F.explode(F.concat(turned, edited)).alias("turn"))
+    # Words of LONG characters are also turned the other way, to meet those with one more.
+    long = words.filter(F.length("word") >= LONG).select("place", "word")
+    return short.select("place", "turn.*").unionByName(long.mapInArrow(_long_turns, "place long, prefix string, kind string"))
+
+
+def neighbours(words: DataFrame) -> DataFrame:
+    """For every word of ``words`` (place, word) with others one edit away:
+    place, n_near (their number) and best (the least place among them)."""
     # At most one whole word and one word for each character share a prefix.
-    groups = rotations.groupBy("prefix").agg(F.sort_array(F.collect_list(member)).alias("held")).filter("size(held) > 1")
+    groups = rotations(words).groupBy("prefix").agg(F.sort_array(F.collect_list(F.struct("place", "kind"))).alias("held"))
     near = F.expr("""
-        transform(held, w -> struct(w.word AS word, filter(held, o -> o.word <> w.word
+        transform(held, w -> struct(w.place AS place, filter(held, o -> o.place <> w.place
             AND NOT (w.kind = 'whole' AND o.kind = 'again') AND NOT (w.kind = 'again' AND o.kind = 'whole')) AS near))""")
     return (
-        groups.select(F.explode(near).alias("row")).select("row.*").filter("size(near) > 0")
-        .groupBy("word")
-        .agg(F.sum(F.size("near")).alias("n_near"), F.min(F.struct(F.expr("near[0].order"), F.expr("near[0].word"))).alias("best"))
-        .select("word", "n_near", F.col("best.word").alias("form"), (-F.col("best.order")).alias("form_n"))
+        groups.filter("size(held) > 1").select(F.explode(near).alias("row")).select("row.*").filter("size(near) > 0")
+        .groupBy("place").agg(F.sum(F.size("near")).alias("n_near"), F.min(F.expr("near[0].place")).alias("best"))
     )
 
 
@@ -121,11 +153,14 @@ def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
     frequent; following forms leads to the root.  Returns word, form, root, n,
     n_near and form_n.
     """
-    counted = store(words, "word-counts")
-    near = store(neighbours(counted), "near-words")
+    # Places follow the order in which neighbours are preferred.
+    ordered = words.orderBy(F.desc("n"), "word").withColumn("place", F.monotonically_increasing_id())
+    counted = store(ordered, "word-counts")
+    forms = counted.select(F.col("place").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
+    near = neighbours(counted).join(forms, "best")
     usual = F.col("form_n") >= times * F.col("n")
     named = store(
-        counted.join(near, "word", "left").select(
+        counted.join(near, "place", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(usual, F.col("form")).alias("form"), F.when(usual, F.col("form_n")).alias("form_n"),
         ),

@@ -115,7 +115,7 @@ def rows():
         for _ in range(rng.randrange(1, 5)):
             words[rng.randrange(len(words))] = f"changed{rng.choice('abcdefgh')}"
         texts.append(" ".join(words))
-    texts += ["silverware market. " * 40, "garden silverware market\nwinter copper bridge " * 30, "x" * 50_000, "silverwere aabbccddee aabccddee aabbccdde"] * 2
+    texts += ["silverware market. " * 40, "garden silverware market\nwinter copper bridge " * 30, "x" * 900, "silverwere aabbccddee aabccddee aabbccdde"] * 2
     texts += [" ".join(rng.choice(WORDS) for _ in range(30_000))]
     return [(i * 3, t, [None, "en", "de"][i % 3]) for i, t in enumerate(texts)]
 
@@ -183,6 +183,13 @@ def test_variants_equal_brute_force(docs, rows, spark):
         words = spelling.word_counts(docs, slips=slips)
         found = spelling.spelling_variants(words).collect()
         assert want and {(r.word, r.form, r.root, r.n, r.n_near, r.form_n) for r in found} == want
+    long = "ab" * 31 + "cc"  # 64 letters; made up, with neighbours on both sides of that length
+    odd = [long, long[1:], long + "c", long[:-1], "z" + long, "y" + long, "y" + long[1:], "zz" + long, "q" * 300_000, "q" * 299_999]
+    texts = [(i, " ".join(odd[i:] + odd)) for i in range(len(odd))]
+    found = spelling.spelling_variants(spelling.word_counts(spark.createDataFrame(texts, "doc_id long, text string")), times=1).collect()
+    few = [(i, " ".join(w for w in t.split() if len(w) < 1000)) for i, t in texts]
+    assert {(r.word, r.form, r.root, r.n, r.n_near, r.form_n) for r in found if len(r.word) < 1000} == expected_variants(few, 10**9, 1)
+    assert {r.n_near for r in found if len(r.word) > 1000} == {1}
     chain = spark.createDataFrame([("abcdefg", 5000), ("abcdefh", 500), ("abcdeih", 50), ("abcjeih", 5), ("abcjeihh", 5)], "word string, n long")
     assert {r.word: r.root for r in spelling.spelling_variants(chain).collect()} == dict.fromkeys(
         ["abcdefg", "abcdefh", "abcdeih", "abcjeih"], "abcdefg") | {"abcjeihh": "abcjeihh"}
