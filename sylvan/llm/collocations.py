@@ -8,9 +8,9 @@ in a language count, and their number is small beside that of all phrases:
   partitions.  A partition's summaries are merged as Misra-Gries summaries
   whose capacity exceeds the partition's mass divided by ``least``, so a phrase
   that occurs ``least`` times cannot get lost, whatever else there is.  Words
-  and pairs come first; longer phrases are summarised only where all pairs
-  inside them survived.
-* The surviving keys are marked in a bitmap of fixed size.  A second reading of
+  come first; pairs are summarised only where both words survived, and longer
+  phrases where all pairs inside them did.
+* The surviving keys are marked in bitmaps of fixed size.  A second reading of
   the texts counts the marked phrases exactly, by their words.  Keys only
   choose what is counted: a clash of keys costs a count that is dropped later.
 
@@ -37,7 +37,8 @@ BREAKS = b".,;:!?\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 LONGEST = 4
 PARTITION_MASS = 8_000_000  # phrase occurrences summarised in one hash partition
-BITMAP_BITS = 28  # the bitmap of surviving keys has 2**28 bits, 32 MB
+BITMAP_BITS = 27  # a bitmap of surviving keys has 2**27 bits, 16 MB
+LEVELS = ((1,), (2,), (3, 4))  # lengths of phrase that are summarised together
 _SUMMARY = "part int, mass long, keys binary, counts binary"
 
 
@@ -59,14 +60,17 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _phrases(piece: np.ndarray, keys: np.ndarray, lengths, bitmap):
     """(length, first word, key) of the phrases of each length that lie in one
-    piece and whose parts are marked in ``bitmap``."""
+    piece and whose parts, one word shorter than the least length, are marked
+    in ``bitmap``."""
+    if bitmap is not None:
+        inner = lengths[0] - 1
+        marked = _marked(bitmap, joined_keys(keys, inner))
     for length in lengths:
         found = joined_keys(keys, length)
         whole = piece[: len(found)] == piece[length - 1 :] if len(found) else np.zeros(0, bool)
-        if bitmap is not None and length > 2:
-            pairs = _marked(bitmap, joined_keys(keys, 2))
-            for i in range(length - 1):
-                whole &= pairs[i : i + len(found)]
+        if bitmap is not None:
+            for i in range(length - inner + 1):
+                whole &= marked[i : i + len(found)]
         at = np.flatnonzero(whole)
         yield length, at, found[at]
 
@@ -110,7 +114,7 @@ def surviving_keys(rows: DataFrame, lengths: tuple[int, ...], least: int, mass:
 
     def summarise(batches):
         marks = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-        for part in text_slices(batches, 1, 16 << 20):
+        for part in text_slices(batches, 1, 8 << 20):
             words, _, _, keys = _read_words(part)
             found = np.sort(np.concatenate([k for _, _, k in _phrases(words.piece, keys, lengths, marks)]))
             if not len(found):
@@ -182,11 +186,11 @@ def key_bitmap(keys: DataFrame):
 
 def exact_counts(rows: DataFrame, bitmaps: list, least: int) -> DataFrame:
     """(lang, phrase, words, n) of every phrase of one to LONGEST words with at
-    least ``least`` occurrences.  ``bitmaps`` mark phrases to count: the first
-    one those of up to two words, the second one longer ones."""
+    least ``least`` occurrences.  ``bitmaps`` mark the phrases to count, one
+    for each of LEVELS."""
 
     def count(batches):
-        short, long = (np.frombuffer(b.value, np.uint8) for b in bitmaps)
+        marks = {length: np.frombuffer(b.value, np.uint8) for level, b in zip(LEVELS, bitmaps) for length in level}
         for part in text_slices(batches, 1, 8 << 20):
             words, lang, names, keys = _read_words(part)
             # A phrase is named by the number of its first words and its last word, so equal names are equal words.
@@ -199,7 +203,7 @@ def exact_counts(rows: DataFrame, bitmaps: list, least: int) -> DataFrame:
                     inside = words.piece[at] == words.piece[at + length - 1]
                     at, name = at[inside], name[inside]
                     name = name * len(words.distinct) + words.number[at + length - 1]
-                hit = _marked(short if length < 3 else long, joined_keys(keys, length)[at])
+                hit = _marked(marks[length], joined_keys(keys, length)[at])
                 at, name = at[hit], name[hit]
                 if not len(at):
                     break
@@ -235,7 +239,7 @@ def scored_phrases(counts: DataFrame, cover_percent: int = 80) -> DataFrame:
             F.struct(F.lit(False).alias("left"), F.expr("substring_index(phrase, ' ', k - words)").alias("part")),
         )).alias("half"),
     ).select("lang", "phrase", "a", "k", "half.*")
-    parts = maybe_broadcast(counts.select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n")), size)
+    parts = maybe_broadcast(counts.select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n")), size, 64 << 20)
     score = F.expr("CAST(2000000 AS DECIMAL(20,0)) * a div (CAST(l AS DECIMAL(20,0)) + r)")
     scored = (
         halves.join(parts, ["lang", "part"])
@@ -280,9 +284,10 @@ def collocations(
     )
     totals = rows.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("long").alias("n"))
     totals = store(totals, "language-words")
-    mass = 2 * (totals.agg(F.sum("n")).first()[0] or 0)
-    short = key_bitmap(surviving_keys(rows, (1, 2), least, mass))
-    long = key_bitmap(surviving_keys(rows, (3, 4), least, mass, short))
-    counts = store(exact_counts(rows, [short, long], least), "phrase-counts")
+    words = totals.agg(F.sum("n")).first()[0] or 0
+    bitmaps = []
+    for level in LEVELS:
+        bitmaps.append(key_bitmap(surviving_keys(rows, level, least, len(level) * words, bitmaps[-1] if bitmaps else None)))
+    counts = store(exact_counts(rows, bitmaps, least), "phrase-counts")
     best = best_phrases(scored_phrases(counts), most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
