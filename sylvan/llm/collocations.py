@@ -8,11 +8,12 @@ in a language count, and their number is small beside that of all phrases:
   partitions.  A partition's summaries are merged as Misra-Gries summaries
   whose capacity exceeds the partition's mass divided by ``least``, so a phrase
   that occurs ``least`` times cannot get lost, whatever else there is.  Words
-  come first; pairs are summarised only where both words survived, and longer
-  phrases where all pairs inside them did.
-* The surviving keys are marked in bitmaps of fixed size.  A second reading of
+  and pairs come first; longer phrases are summarised only where all pairs
+  inside them survived.
+* The surviving keys are marked in a bitmap of fixed size.  A second reading of
   the texts counts the marked phrases exactly, by their words.  Keys only
-  choose what is counted: a clash of keys costs a count that is dropped later.
+  choose what is counted, so they can be short: two phrases with one key cost
+  a count that is dropped later.
 
 Defined cases: a null text is empty and a null language is ``und``; an empty
 table gives an empty result; repeated rows count again; ties are settled by
@@ -38,7 +39,7 @@ WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 LONGEST = 4
 PARTITION_MASS = 8_000_000  # phrase occurrences summarised in one hash partition
 BITMAP_BITS = 27  # a bitmap of surviving keys has 2**27 bits, 16 MB
-LEVELS = ((1,), (2,), (3, 4))  # lengths of phrase that are summarised together
+KEY_BYTES = 5  # that tell the keys of one partition apart
 _SUMMARY = "part int, mass long, keys binary, counts binary"
 
 
@@ -60,17 +61,14 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _phrases(piece: np.ndarray, keys: np.ndarray, lengths, bitmap):
     """(length, first word, key) of the phrases of each length that lie in one
-    piece and whose parts, one word shorter than the least length, are marked
-    in ``bitmap``."""
-    if bitmap is not None:
-        inner = lengths[0] - 1
-        marked = _marked(bitmap, joined_keys(keys, inner))
+    piece and whose parts are marked in ``bitmap``."""
     for length in lengths:
         found = joined_keys(keys, length)
         whole = piece[: len(found)] == piece[length - 1 :] if len(found) else np.zeros(0, bool)
-        if bitmap is not None:
-            for i in range(length - inner + 1):
-                whole &= marked[i : i + len(found)]
+        if bitmap is not None and length > 2:
+            pairs = _marked(bitmap, joined_keys(keys, 2))
+            for i in range(length - 1):
+                whole &= pairs[i : i + len(found)]
         at = np.flatnonzero(whole)
         yield length, at, found[at]
 
@@ -83,6 +81,19 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
+def packed(keys: np.ndarray, bits: int) -> bytes:
+    """The KEY_BYTES bytes of every key behind its first ``bits`` bits, which
+    name its partition."""
+    return np.ascontiguousarray((keys << np.uint64(bits)).view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES :]).tobytes()
+
+
+def unpacked(raw: bytes, bits: int, part: int) -> np.ndarray:
+    """The keys that were packed, with zeros for the bits that were left out."""
+    out = np.zeros((len(raw) // KEY_BYTES, 8), np.uint8)
+    out[:, 8 - KEY_BYTES :] = np.frombuffer(raw, np.uint8).reshape(-1, KEY_BYTES)
+    return out.view("<u8").ravel() >> np.uint64(bits) | np.uint64(part << 64 - bits)
+
+
 class FrequentKeys:
     """A Misra-Gries summary of at most ``capacity`` counters.
 
@@ -114,7 +125,7 @@ def surviving_keys(rows: DataFrame, lengths: tuple[int, ...], least: int, mass:
 
     def summarise(batches):
         marks = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-        for part in text_slices(batches, 1, 8 << 20):
+        for part in text_slices(batches, 1, 16 << 20):
             words, _, _, keys = _read_words(part)
             found = np.sort(np.concatenate([k for _, _, k in _phrases(words.piece, keys, lengths, marks)]))
             if not len(found):
@@ -127,7 +138,7 @@ def surviving_keys(rows: DataFrame, lengths: tuple[int, ...], least: int, mass:
             for some in range(0, len(spans), 64):
                 held = spans[some : some + 64]
                 out = [(int(parts[a]), int(counts[a:b].sum()), None, None) for a, b in held]
-                out += [(int(parts[a]), None, found[a:b].tobytes(), counts[a:b].tobytes()) for a, b in held]
+                out += [(int(parts[a]), None, packed(found[a:b], bits), counts[a:b].tobytes()) for a, b in held]
                 types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["part", "mass", "keys", "counts"])
 
@@ -154,7 +165,7 @@ def surviving_keys(rows: DataFrame, lengths: tuple[int, ...], least: int, mass:
                     total += mass.as_py()
                     continue
                 summary = summary or FrequentKeys(total // least + 1)
-                held.append((np.frombuffer(keys.as_buffer(), "<u8"), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)))
+                held.append((unpacked(keys.as_buffer(), bits, part), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)))
                 waiting += len(held[-1][0])
                 if waiting > 2_000_000:
                     settle()
@@ -186,11 +197,11 @@ def key_bitmap(keys: DataFrame):
 
 def exact_counts(rows: DataFrame, bitmaps: list, least: int) -> DataFrame:
     """(lang, phrase, words, n) of every phrase of one to LONGEST words with at
-    least ``least`` occurrences.  ``bitmaps`` mark the phrases to count, one
-    for each of LEVELS."""
+    least ``least`` occurrences.  ``bitmaps`` mark phrases to count: the first
+    one those of up to two words, the second one longer ones."""
 
     def count(batches):
-        marks = {length: np.frombuffer(b.value, np.uint8) for level, b in zip(LEVELS, bitmaps) for length in level}
+        short, long = (np.frombuffer(b.value, np.uint8) for b in bitmaps)
         for part in text_slices(batches, 1, 8 << 20):
             words, lang, names, keys = _read_words(part)
             # A phrase is named by the number of its first words and its last word, so equal names are equal words.
@@ -203,7 +214,7 @@ def exact_counts(rows: DataFrame, bitmaps: list, least: int) -> DataFrame:
                     inside = words.piece[at] == words.piece[at + length - 1]
                     at, name = at[inside], name[inside]
                     name = name * len(words.distinct) + words.number[at + length - 1]
-                hit = _marked(marks[length], joined_keys(keys, length)[at])
+                hit = _marked(short if length < 3 else long, joined_keys(keys, length)[at])
                 at, name = at[hit], name[hit]
                 if not len(at):
                     break
@@ -284,10 +295,9 @@ def collocations(
     )
     totals = rows.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("long").alias("n"))
     totals = store(totals, "language-words")
-    words = totals.agg(F.sum("n")).first()[0] or 0
-    bitmaps = []
-    for level in LEVELS:
-        bitmaps.append(key_bitmap(surviving_keys(rows, level, least, len(level) * words, bitmaps[-1] if bitmaps else None)))
-    counts = store(exact_counts(rows, bitmaps, least), "phrase-counts")
+    mass = 2 * (totals.agg(F.sum("n")).first()[0] or 0)
+    short = key_bitmap(surviving_keys(rows, (1, 2), least, mass))
+    long = key_bitmap(surviving_keys(rows, (3, 4), least, mass, short))
+    counts = store(exact_counts(rows, [short, long], least), "phrase-counts")
     best = best_phrases(scored_phrases(counts), most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -148,6 +148,15 @@ def test_frequent_keys_survive_small_summaries():
     assert set(range(40)) <= set(summary.at_least(30).tolist())
 
 
+def test_packed_keys_keep_their_leading_bits():
+    keys = np.sort(np.random.default_rng(2).integers(0, 2**63, 1000).astype(np.uint64) * np.uint64(2))
+    for bits in (6, 20):
+        for part in np.unique(keys >> np.uint64(64 - bits)):
+            own = keys[keys >> np.uint64(64 - bits) == part]
+            again = collocations.unpacked(collocations.packed(own, bits), bits, int(part))
+            assert (again >> np.uint64(24) == own >> np.uint64(24)).all()
+
+
 def test_near_copy_groups_equal_brute_force(docs, rows, monkeypatch):
     want = expected_groups([r[:2] for r in rows], 3, 85)
     assert len({c for _, c in want.values()}) < len(want) - 20
