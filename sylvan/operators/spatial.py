@@ -18,27 +18,25 @@ nested loop.  ``ZoneIndex`` turns the predicate into an equi-join:
   shuffles on the cell key and AQE splits skewed cells (one cell may hold a
   large share of all points).
 
-The nearest-zone search widens a square window around each unmatched point,
-doubling its half-width until the best distance found lies within it (then no
-zone outside the window can be nearer), or the window covers every zone.
-Distances are taken to the edges kept by the window's boundary cells, not to
-whole zones: once the best distance lies within the window, the nearest
-boundary point lies in one of its cells, and every edge touching a cell is in
-that cell's list, so the answer is exact and each point meets only the edges
-near it.
-Each round runs only on the points still open, and cuts lineage with a
-checkpoint in the shared folder.
+The nearest-zone search descends a pyramid over the cells that zone boundaries
+touch.  A cell of each level covers four of the level below and holds the box
+of the boundary inside it and the boundary's outermost points.  The box bounds
+the distance to anything in the cell from below, the points bound the distance
+to the nearest zone from above, so each level keeps only the few cells that can
+still hold the answer, however far away a point lies.  Distances to edges are
+taken in the last cells alone.  All levels are one plan without rounds on the
+driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvan.functions import geometry as G
-from sylvan.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, maybe_broadcast, shared_dir
+from sylvan.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, maybe_broadcast
 
 # Bytes assumed per cell-table row and per stored edge, for the size check.
 _ROW_BYTES = 96
@@ -181,85 +179,91 @@ def points_in_zones(points: DataFrame, index: ZoneIndex, x: str, y: str, how: st
     return out.drop("_cx", "_cy", "_zcx", "_zcy", "_full", "_edges")
 
 
-def nearest_zones(
-    points: DataFrame,
-    index: ZoneIndex,
-    key: str,
-    x: str,
-    y: str,
-    max_rounds: int = 64,
-    initial_cells: float = 4.0,
-) -> DataFrame:
-    """For each point (one row per ``key``), the zone at least planar distance
-    to its boundary, with that distance; ties go to the least zone id.
+def boundary_pyramid(index: ZoneIndex) -> tuple[DataFrame, dict[int, int]]:
+    """Cells touched by zone boundaries, at every level from the index's own
+    cells (0) up to the first that covers all zones with at most 2 x 2 cells.
 
-    No distance cap: the search window doubles until the answer is proven.
-    Points without finite coordinates have no nearest zone and no row.
+    Columns: level, cx, cy, the boundary's box in the cell (minx, miny, maxx,
+    maxy) and its outermost points (west, east: x and y; south, north: y and
+    x).  Also returns the number of cells of each level.
     """
     s = index.cell
-    ex0, ey0, ex1, ey1 = index.extent_cells
-    zx0, zy0, zx1, zy1 = index.extent
-    # Boundary cells only, each with its edge list: every edge that touches a
-    # cell is in it.  A cell wholly inside a zone holds no boundary, and a
-    # window reaching such a cell from outside the zone also reaches one of
-    # the zone's boundary cells.
-    cells = index.cell_side().filter(~F.col("full")).select(
-        F.col("id").alias("_zid"), F.col("cx").alias("_zcx"), F.col("cy").alias("_zcy"), F.col("edges").alias("_cedges")
+    x0, y0, x1, y1 = index.extent_cells
+    top = 0
+    while (x1 >> top) - (x0 >> top) > 1 or (y1 >> top) - (y0 >> top) > 1:
+        top += 1
+    left, low = F.col("cx") * s, F.col("cy") * s
+    touching = F.filter("edges", lambda e: (
+        (F.greatest(e["ax"], e["bx"]) >= left - s * 1e-9) & (F.least(e["ax"], e["bx"]) <= left + s * (1 + 1e-9))
+        & (e["by"] >= low - s * 1e-9) & (e["ay"] <= low + s * (1 + 1e-9))
+    ))
+    ends = lambda first, second: F.flatten(F.transform("touching", lambda e: F.array(
+        F.struct(e["a" + first].alias(first), e["a" + second].alias(second)),
+        F.struct(e["b" + first].alias(first), e["b" + second].alias(second)),
+    )))
+    bounds = (
+        index.cells.filter(~F.col("full")).select("cx", "cy", touching.alias("touching"))
+        .select("cx", "cy", ends("x", "y").alias("xy"), ends("y", "x").alias("yx"))
+        .select("cx", "cy", F.array_min("xy").alias("west"), F.array_max("xy").alias("east"),
+                F.array_min("yx").alias("south"), F.array_max("yx").alias("north"))
+        .withColumns({
+            "minx": F.greatest(left, "west.x"), "maxx": F.least(left + s, "east.x"),
+            "miny": F.greatest(low, "south.y"), "maxy": F.least(low + s, "north.y"),
+        })
     )
-    finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))  # false for NaN, which Spark orders last
-    base = points.filter(finite).select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
+    up = lambda c: F.expr(f"shiftright({c}, level)").alias(c)
+    pyramid = (
+        bounds.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+        .groupBy("level", up("cx"), up("cy"))
+        .agg(*[F.min(c).alias(c) for c in ("minx", "miny", "west", "south")],
+             *[F.max(c).alias(c) for c in ("maxx", "maxy", "east", "north")])
+    )
+    pyramid = cut_lineage(pyramid)
+    return pyramid, {r["level"]: r["count"] for r in pyramid.groupBy("level").count().collect()}
 
-    spark = points.sparkSession
-    shared_dir(spark)
-    # The open points are read twice per round; fix them once so their
-    # upstream (projection, centroid, containment join) is not recomputed.
-    open_pts = cut_lineage(base)
-    found: list[DataFrame] = []
-    radius = s * initial_cells
-    for _ in range(max_rounds):
-        lo_x = F.greatest(F.floor((F.col("_px") - radius) / s), F.lit(ex0))
-        hi_x = F.least(F.floor((F.col("_px") + radius) / s), F.lit(ex1))
-        lo_y = F.greatest(F.floor((F.col("_py") - radius) / s), F.lit(ey0))
-        hi_y = F.least(F.floor((F.col("_py") + radius) / s), F.lit(ey1))
-        # The window covers every zone once it reaches past the whole extent.
-        covers_all = (
-            (F.col("_px") - radius <= zx0) & (F.col("_px") + radius >= zx1)
-            & (F.col("_py") - radius <= zy0) & (F.col("_py") + radius >= zy1)
-        )
-        windowed = (
-            open_pts.withColumn("_covers", covers_all)
-            .withColumn("_cxs", F.when(lo_x <= hi_x, F.sequence(lo_x, hi_x)).otherwise(F.array()))
-            .withColumn("_cys", F.when(lo_y <= hi_y, F.sequence(lo_y, hi_y)).otherwise(F.array()))
-        )
-        cand = (
-            windowed.select(key, "_px", "_py", F.explode("_cxs").alias("_qcx"), "_cys")
-            .select(key, "_px", "_py", "_qcx", F.explode("_cys").alias("_qcy"))
-            .join(cells, (F.col("_qcx") == F.col("_zcx")) & (F.col("_qcy") == F.col("_zcy")))
-            .withColumn("_d", G.distance_to_edges(F.col("_cedges"), F.col("_px"), F.col("_py")))
-            .groupBy(key)
-            .agg(F.min(F.struct(F.col("_d"), F.col("_zid"))).alias("_best"))
-        )
-        judged = (
-            windowed.select(key, "_px", "_py", "_covers")
-            .join(cand, key, "left")
-            .withColumn(
-                "_done",
-                F.col("_best").isNotNull() & ((F.col("_best._d") <= radius) | F.col("_covers")),
-            )
-        )
-        judged = cut_lineage(judged)
-        found.append(
-            judged.filter("_done").select(
-                key, F.col("_best._zid").alias(index.id_col), F.col("_best._d").alias("distance")
-            )
+
+def nearest_cells(points: DataFrame, index: ZoneIndex, key: str, x: str, y: str) -> DataFrame:
+    """For each point, the index cells that may hold the nearest boundary:
+    key, _px, _py, _qx and _qy (the cell).  Nearly always a handful."""
+    finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))  # false for NaN, which Spark orders last
+    near = points.filter(finite).select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
+    pyramid, sizes = boundary_pyramid(index)
+    top = max(sizes)
+    x0, y0, x1, y1 = (c >> top for c in index.extent_cells)
+    corners = [F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in range(x0, x1 + 1) for j in range(y0, y1 + 1)]
+    below = [F.struct((F.col("_qx") * 2 + i).alias("x"), (F.col("_qy") * 2 + j).alias("y")) for i in (0, 1) for j in (0, 1)]
+    away = lambda low, high, at: F.greatest(F.col(low) - F.col(at), F.col(at) - F.col(high), F.lit(0.0))
+    to = lambda point: F.hypot(F.col(f"{point}.x") - F.col("_px"), F.col(f"{point}.y") - F.col("_py"))
+    for level in range(top, -1, -1):
+        cells = maybe_broadcast(pyramid.filter(F.col("level") == level), sizes[level] * 2 * _ROW_BYTES, index.broadcast_limit)
+        near = (
+            near.withColumn("_q", F.explode(F.array(*(corners if level == top else below))))
+            .withColumns({"_qx": F.col("_q.x").cast("long"), "_qy": F.col("_q.y").cast("long")})
+            .join(cells, (F.col("_qx") == F.col("cx")) & (F.col("_qy") == F.col("cy")))
+            .withColumns({
+                "_least": F.hypot(away("minx", "maxx", "_px"), away("miny", "maxy", "_py")),
+                "_most": F.least(*map(to, ("west", "east", "south", "north"))),
+            })
+            .withColumn("_most", F.min("_most").over(Window.partitionBy(key)))
+            .filter(F.col("_least") <= F.col("_most") * (1 + 1e-14) + index.cell * 1e-9)
+            .select(key, "_px", "_py", "_qx", "_qy")
         )
-        open_pts = judged.filter(~F.col("_done")).select(key, "_px", "_py")
-        if open_pts.isEmpty():
-            break
-        radius *= 2.0
-    else:
-        raise RuntimeError(f"no nearest zone found for {open_pts.count()} points in {max_rounds} rounds")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    return near
+
+
+def nearest_zones(points: DataFrame, index: ZoneIndex, key: str, x: str, y: str) -> DataFrame:
+    """For each point (one row per ``key``), the zone at least planar distance
+    to its boundary, with that distance; ties go to the least zone id.
+
+    There is no distance cap.  Points without finite coordinates have no
+    nearest zone and no row.
+    """
+    near = nearest_cells(points, index, key, x, y)
+    # Every edge that touches a cell is in the cell's list.
+    cells = index.cell_side().filter(~F.col("full")).select("id", "cx", "cy", "edges")
+    return (
+        near.join(cells, (F.col("_qx") == F.col("cx")) & (F.col("_qy") == F.col("cy")))
+        .withColumn("distance", G.distance_to_edges(F.col("edges"), F.col("_px"), F.col("_py")))
+        .groupBy(key).agg(F.min(F.struct("distance", "id")).alias("best"))
+        .select(key, F.col("best.id").alias(index.id_col), "best.distance")
+    )

@@ -9,7 +9,7 @@ from sylvan.config import DEFAULT_CONFIG as C
 from sylvan.functions.geometry import utm_xy_numpy
 from sylvan.operators.matching import matched_controls
 from sylvan.operators.proximity import crime_near_sites
-from sylvan.operators.spatial import build_zone_index, nearest_zones
+from sylvan.operators.spatial import build_zone_index, nearest_cells, nearest_zones
 
 
 def test_matched_controls(spark):
@@ -71,3 +71,19 @@ def test_nearest_zone_of_far_and_near_points(spark):
     for k, px, py in points:
         want = min((distance(px, py, *box), name) for name, *box in boxes)
         assert found[k][1] == want[1] and abs(found[k][0] - want[0]) < 1e-6
+
+
+def test_far_points_visit_few_cells(spark):
+    """The search must not look at more cells as the zones cover more ground."""
+    square = lambda x, y: ("Polygon", [[[(x, y), (x + 1.0, y), (x + 1.0, y + 1.0), (x, y + 1.0), (x, y)]]])
+    kind = "struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>"
+    visited = {}
+    for side in (4, 32):
+        zones = [(f"z{i:02}{j:02}", square(float(i), float(j))) for i in range(side) for j in range(side)]
+        index = build_zone_index(spark.createDataFrame(zones, f"GEOID string, geometry {kind}"))
+        far = [(1, side + 5000.0, 2.4), (2, -0.5, 1.3), (3, 2.2, -90000.0), (4, -700.0, -700.0)]
+        points = spark.createDataFrame(far, "k int, x double, y double")
+        visited[side] = {r.k: r["count"] for r in nearest_cells(points, index, "k", "x", "y").groupBy("k").count().collect()}
+        found = {r.k: (r.GEOID, round(r.distance, 6)) for r in nearest_zones(points, index, "k", "x", "y").collect()}
+        assert found == {1: (f"z{side - 1:02}02", 5000.0), 2: ("z0001", 0.5), 3: ("z0200", 90000.0), 4: ("z0000", round(700 * 2**0.5, 6))}
+    assert all(visited[32][k] <= visited[4][k] + 2 and visited[32][k] <= 12 for k in visited[4])
