@@ -9,11 +9,11 @@ clustered by unit,
     c = G/(G-1) * (n-1)/(n-k),
 
 with n rows, G clusters and k regressors that are not identically zero in
-the group.  Only sums cross the shuffle: X'X and X'y per group, s_g per
-(group, cluster) and the products s_g s_g' per group, all partial on the map
-side.  The k x k algebra runs in a pandas function on one aggregated row per
-group, so its cost depends on the number of groups and regressors, never on
-the rows.
+the group.  The rows are read once: they are reduced to X_g'X_g and X_g'y_g on
+one row per cluster.  These add up to the sums that give b, and the scores
+follow from them without residuals, s_g = X_g'y_g - X_g'X_g b.  The k x k
+algebra runs in a pandas function on one aggregated row per group, so its cost
+depends on the number of groups and regressors, never on the rows.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylvan.session import cut_lineage, maybe_broadcast
+
 
 def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
@@ -54,16 +56,9 @@ def _key_fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(c, types[c]) for c in by]
 
 
-def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Coefficients per group in wide form: ``by``..., ``_b0``..``_b{k-1}``,
-    plus the normal sums they came from."""
-    by, xs = list(by), list(xs)
-    k = len(xs)
-    sums = normal_sums(df, y, xs, by)
-    schema = T.StructType(
-        [*[T.StructField(f.name, f.dataType) for f in sums.schema.fields],
-         *[T.StructField(f"_b{i}", T.DoubleType()) for i in range(k)]]
-    )
+def _solved(sums: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """``sums`` (one row per group) with the coefficients ``_b0``..``_b{k-1}``."""
+    schema = T.StructType([*sums.schema.fields, *[T.StructField(f"_b{i}", T.DoubleType()) for i in range(k)]])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = pdf.copy()
@@ -78,12 +73,10 @@ def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) ->
     return sums.groupBy(*by).applyInPandas(solve, schema)
 
 
-def with_residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Adds the residual ``_e = y - X b`` to every row.  ``fit`` has one row
-    per group, so the join is a small side (broadcast when measured small)."""
-    b = fit.select(*by, *[f"_b{i}" for i in range(len(xs))])
-    pred = sum((F.col(c).cast("double") * F.col(f"_b{i}") for i, c in enumerate(xs)), F.lit(0.0))
-    return df.join(b, list(by)).withColumn("_e", F.col(y).cast("double") - pred)
+def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Coefficients per group in wide form: ``by``..., ``_b0``..``_b{k-1}``,
+    plus the normal sums they came from."""
+    return _solved(normal_sums(df, y, xs, by), by, len(xs))
 
 
 def _sandwich_sums(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], cluster: str) -> DataFrame:
@@ -91,11 +84,15 @@ def _sandwich_sums(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str],
     ``_n``, clusters ``_g`` and the score products ``_ss*``."""
     by, xs = list(by), list(xs)
     k = len(xs)
-    fit = grouped_ols(df, y, xs, by)
-    e = with_residuals(df, fit, y, xs, by)
-    scores = e.groupBy(*by, cluster).agg(
-        *[F.sum(F.col(c).cast("double") * F.col("_e")).alias(f"_s{i}") for i, c in enumerate(xs)]
-    )
+    # One row per cluster, read twice: for the totals and for the scores.
+    clusters = cut_lineage(normal_sums(df, y, xs, [*by, cluster]))
+    names = ["_n", *[f"_xx{i}_{j}" for i, j in _pairs(k)], *[f"_xy{i}" for i in range(k)]]
+    fit = cut_lineage(_solved(clusters.groupBy(*by).agg(*[F.sum(c).alias(c) for c in names]), by, k))
+
+    # A group's key repeats over all its clusters, so its coefficients are sent to them.
+    own = maybe_broadcast(fit.select(*by, *[f"_b{i}" for i in range(k)]), fit.count() * (64 + 8 * k))
+    fitted = lambda i: sum((F.col(f"_xx{min(i, j)}_{max(i, j)}") * F.col(f"_b{j}") for j in range(k)), F.lit(0.0))
+    scores = clusters.join(own, by).select(*by, *[(F.col(f"_xy{i}") - fitted(i)).alias(f"_s{i}") for i in range(k)])
     meat = scores.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_g"),
         *[F.sum(F.col(f"_s{i}") * F.col(f"_s{j}")).alias(f"_ss{i}_{j}") for i, j in _pairs(k)],

@@ -159,6 +159,32 @@ def test_general_least_squares_matches_closed_form(spark):
             assert ols[k]["se"] == pytest.approx(r["se"], abs=1e-10)
 
 
+def test_least_squares_with_related_regressors(spark):
+    """Overlapping and collinear regressors against dense matrices, per group."""
+    from sylvan.operators.regression import clustered_ols
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for group, size in (("a", 300), ("b", 90)):
+        for i in range(size):
+            x = rng.normal(size=2)
+            rows.append((group, f"u{i % 17}", float(x[0]), float(x[1]), float(x[0] - x[1]), float(2 * x[0] + rng.normal())))
+    df = spark.createDataFrame(rows, "grp string, unit string, x0 double, x1 double, x2 double, y double")
+    got = {(r.grp, r.term): (r.coef, r.se) for r in clustered_ols(df, "y", ["x0", "x1", "x2"], ["grp"], "unit").collect()}
+    for group in "ab":
+        own = [r for r in rows if r[0] == group]
+        X, y = np.array([r[2:5] for r in own]), np.array([r[5] for r in own])
+        p = np.linalg.pinv(X.T @ X)
+        b = p @ X.T @ y
+        e = y - X @ b
+        units = sorted({r[1] for r in own})
+        s = np.array([sum(X[i] * e[i] for i, r in enumerate(own) if r[1] == u) for u in units])
+        n, g = len(own), len(units)
+        v = g / (g - 1) * (n - 1) / (n - 3) * p @ s.T @ s @ p
+        for i in range(3):
+            assert got[group, f"x{i}"] == pytest.approx((b[i], v[i, i] ** 0.5), abs=1e-9)
+
+
 def test_attach_group_means_brute_force(spark):
     panel = E.with_outcome(golden_panel(spark))
     got = {(r.GEOID, r.year): (r.unit_mean, r.period_mean, r.overall_mean)
