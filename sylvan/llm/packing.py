@@ -18,7 +18,6 @@ import base64
 import json
 import os
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sylvan.llm.common import text_slices
 
@@ -45,7 +45,15 @@ def load_encoder(folder: str):
     with open(os.path.join(folder, f"{VOCABULARY}.json"), encoding="utf-8") as described:
         added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
     encoding = tiktoken.Encoding(VOCABULARY, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=added)
-    return partial(encoding.encode, allowed_special="all")
+    slower = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:  # white space too long for the pattern; both libraries give the same ids
+            return slower.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def piece_lengths(rest: int, capacity: int) -> list[int]:
