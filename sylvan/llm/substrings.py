@@ -9,8 +9,8 @@ and built in parts:
 * Suffixes are filed under a short run of words within their first ``length``
   words, chosen by content (the run of least hash).  Equal windows choose
   equally, and neighbouring windows mostly share the run, so they travel in one
-  row.  A row names the tree nodes at depth ``length`` by the hashes of their
-  paths, not by their words.
+  row.  A row names the tree nodes at depth ``length`` by 64-bit hashes of
+  their paths, made from BLAKE2 digests of the words, not by the words.
 * A task first combines what it has read: of equal windows it sends one, so a
   passage in a third of all documents costs a few rows for each task.
 * A run with more suffixes than one part may hold, such as a common line in
@@ -33,54 +33,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.common import store, text_slices
+from sylvan.llm.words import mixed, split_words
 from sylvan.session import maybe_broadcast
 
 RUN = 8  # words of the run that suffixes are filed under
 HELD_WINDOWS = 2_000_000  # windows a task combines at once
 PART_WINDOWS = 1_000_000  # windows filed under one prefix
-PATH_BYTES = 6  # of a path's hash, beside the 8 bytes of its run
-
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all others."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-_BYTE_VALUES = np.where(_SPACE, np.uint64(0), _mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _MULTIPLIER))
-_BASE = 0xD1342543DE82EF95
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of ``texts`` and the number of its text."""
-    codes = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
-    space = _SPACE[codes]
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    place = np.arange(len(codes)) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(codes)]])))
-    values = _BYTE_VALUES[codes] * _powers(_BASE, int(place.max()) + 1)[place]
-    text_starts = np.cumsum([1] + [len(t) + 1 for t in texts])
-    return _mix(np.add.reduceat(values, starts)), np.searchsorted(text_starts, starts, side="right") - 1
-
-
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every ``length`` consecutive words."""
-    n = len(words)
-    if n < length:
+    """Hash of every ``length`` consecutive words, from the words' keys: hashes
+    of 1, 2, 4, ... words are joined to those of the length asked for."""
+    if len(words) < length:
         return np.empty(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, n), dtype=np.uint64)])
-    return _mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, n - length + 1))
+    join = lambda a, b: mixed(a[: len(b)] * _MULTIPLIER + b)
+    out, covered, some, size = None, 0, words, 1
+    while True:
+        if length & size:
+            out = some if out is None else join(out, some[covered:])
+            covered += size
+        size *= 2
+        if size > length:
+            return out[: len(words) - length + 1]
+        some = join(some, some[size // 2 :])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,8 +109,8 @@ def _file_suffixes(batches, length: int):
                     paths = pa.nulls(len(r[part]), pa.binary())
                 else:
                     first = int(n[:b].sum())
-                    raw = np.ascontiguousarray(p[first : first + int(n[part].sum())].view(np.uint8).reshape(-1, 8)[:, :PATH_BYTES])
-                    offsets = np.concatenate([[0], np.cumsum(n[part])]) * PATH_BYTES
+                    raw = np.ascontiguousarray(p[first : first + int(n[part].sum())])
+                    offsets = np.concatenate([[0], np.cumsum(n[part])]) * 8
                     paths = pa.Array.from_buffers(
                         pa.binary(), len(n[part]), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)]
                     )
@@ -146,7 +121,8 @@ def _file_suffixes(batches, length: int):
     held, names, texts_held, windows = [], [], 0, 0
     for part in text_slices(batches, 1, 2 << 20):
         texts = [(t or "").encode() for t in part.column(1).to_pylist()]
-        words, owner = word_hashes(texts)
+        found = split_words(texts)
+        words, owner = found.keys(), found.text
         if len(words) < length:
             continue
         path = run_hashes(words, length)
@@ -165,9 +141,7 @@ def _file_suffixes(batches, length: int):
 
 def _repeated_nodes(run: np.ndarray, counts: np.ndarray, paths: bytes) -> np.ndarray:
     """For every window of the rows: whether its path occurs again in its run."""
-    raw = np.zeros((int(counts.sum()), 8), np.uint8)
-    raw[:, :PATH_BYTES] = np.frombuffer(paths, np.uint8).reshape(-1, PATH_BYTES)
-    path, group = raw.view(np.uint64).ravel(), np.repeat(run, counts)
+    path, group = np.frombuffer(paths, np.uint64), np.repeat(run, counts)
     order = np.lexsort((path, group))
     same = (path[order][1:] == path[order][:-1]) & (group[order][1:] == group[order][:-1])
     repeated = np.zeros(len(path), bool)
@@ -224,7 +198,7 @@ def extend_crowded(filed: DataFrame, most: int) -> DataFrame:
     crowded = maybe_broadcast(crowded, 64 * crowded.count())
 
     def window(i):
-        path = F.substring("paths", i * PATH_BYTES + 1, F.lit(PATH_BYTES))
+        path = F.substring("paths", i * 8 + 1, F.lit(8))
         prefix = F.xxhash64("run", F.pmod(F.xxhash64(path), F.col("parts")))
         return F.struct(prefix.alias("run"), "id", (F.col("start") + i).alias("start"), F.lit(1).cast("long").alias("count"), path.alias("paths"))
 
