@@ -1,8 +1,8 @@
 """Tool calls in conversations: linked, ordered, validated, serialised.
 
 Calls and results are joined on conversation and call id.  An argument
-"$id" stands for the result of call ``id`` of the same conversation; calls get
-the step at which everything they wait for is answered, so (turn, step) is a
+"$id" stands for the result of call ``id`` if the conversation has such a
+call, and is plain text otherwise; calls get the step at which everything they wait for is answered, so (turn, step) is a
 topological order.  Arguments are checked against the tools' parameters, and
 every message becomes canonical JSON: keys in order, no white space.  All work
 is in DataFrame functions.
@@ -37,9 +37,11 @@ def canonical(json: Column) -> Column:
 def call_steps(calls: DataFrame) -> DataFrame:
     """Step of every call (conv_id, call_id): 0 if its arguments wait for no
     other call, else one more than the latest it waits for.  Calls that wait
-    for each other or for no known call are missing."""
+    for each other are missing."""
     waits = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1)))
-    edges = store(calls.select(*KEY, F.explode(waits).alias("first")).distinct(), "call-edges")
+    known = calls.select("conv_id", F.col("call_id").alias("first"))
+    links = calls.select(*KEY, F.explode(waits).alias("first")).distinct()
+    edges = store(links.join(known, ["conv_id", "first"], "left_semi").select(*KEY, "first"), "call-edges")
     done = calls.select(*KEY).distinct().join(edges, KEY, "left_anti").withColumn("step", F.lit(0))
     done = store(done, "call-steps")
     while True:
