@@ -9,8 +9,10 @@ The model is fitted on a sample of labelled documents whose size is bounded by
 ``sample_rows``; scoring covers every document and its whole text.
 
 Defined cases: a null or empty text has all statistics 0 and is scored like
-any other; labelled ids without a document are ignored; with one label only,
-every score is that label; an empty table gives an empty result.
+any other; labelled ids without a document are ignored; of repeated labels the
+larger counts; with one label only, every score is that label; an empty table
+gives an empty result; further columns of any name are kept, and one named like
+the score is replaced.
 """
 
 from __future__ import annotations
@@ -143,16 +145,18 @@ def learn(
 ) -> RuleEnsemble:
     """Fit on the documents named in ``labels`` (id, label), or on an even
     sample of about ``sample_rows`` of them if there are more."""
-    known = labels.filter("label is not null").select(F.col(id_col).alias("known_id"), "label")
+    known = labels.filter("label is not null").groupBy(F.col(id_col).alias("known_id")).agg(F.max("label").alias("label"))
     parts = 1 << 20
     kept = min(parts, parts * sample_rows // max(known.count(), 1))
     sample = known.filter(F.pmod(F.xxhash64("known_id"), F.lit(parts)) < kept)
-    rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("known_id"))  # bounded by sample_rows
-    stored = store(rows.select(statistics(F.col(text_col)).alias("stats"), "label"), "quality-sample")
+    texts = docs.select(F.col(id_col).alias("known_id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(sample), "known_id")  # bounded by sample_rows
+    stored = store(rows.select(statistics("text").alias("stats"), "label"), "quality-sample")
     return fit_rules(stored.coalesce(4))
 
 
 def with_scores(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the quality score of every text."""
     row = docs.select(F.struct("*").alias("row"), statistics(F.col(text_col)).alias("stats"))
-    return row.select("row.*", model.score("stats").alias(score_col))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != score_col]
+    return row.select(*kept, model.score("stats").alias(score_col))

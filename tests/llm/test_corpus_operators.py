@@ -2,12 +2,15 @@
 
 import hashlib
 import itertools
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sylvan.llm import exact_dedup, mixing, packing, quality, search, secrets, simhash, substrings, toolchat, warc
 
@@ -167,6 +170,16 @@ def test_repeated_passages_go(docs, rows, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_passages_of_different_words_stay(spark):
+    """Two made-up texts that differ in one word of 1,024 letters, a pattern
+    that sums of powers cannot tell from its mirror image."""
+    pattern = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    words = [f"w{i}" for i in range(34)]
+    texts = [" ".join([*words, w]) for w in (pattern, pattern.translate(str.maketrans("ab", "ba")))]
+    found = substrings.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.n_removed for r in found.collect()] == [0, 0]
+
+
 def test_packing_round_trip(docs, rows, no_docs):
     import os
 
@@ -208,6 +221,17 @@ def test_added_tokens_are_one_id(spark):
     assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
 
 
+def test_white_space_of_any_length_is_packed(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    pieces = defaultdict(list)
+    for r in packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        pieces[r.doc_id].append((r.start, bytes(r.ids)))
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(x for _, x in sorted(pieces[i])), "<u4")
+        assert ids.tolist() == encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_archives_resolve_revisits(spark, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" + "text " * 300
     pages = [(1, "http://a", long), (2, None, long), (9, "http://b\r\nX: y", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "v", long + "!")]
@@ -241,6 +265,16 @@ def test_quality_rules_separate_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality.with_scores(odd, model).collect())
 
 
+def test_scores_with_clashing_columns(spark, docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    named = docs.select("*", F.lit("x").alias("label"), F.lit(1).alias("known_id"), F.lit("y").alias("score"), F.lit(0).alias("stats"))
+    model = quality.learn(named, labels.unionByName(labels), sample_rows=1000)
+    found = quality.with_scores(named, model)
+    assert found.columns == [*[c for c in named.columns if c != "score"], "score"]
+    assert found.count() == named.count() and found.filter("score between 0 and 1").count() == named.count()
+    assert quality.with_scores(named.filter("doc_id < 0"), model).count() == 0
+
+
 def test_rules_of_a_tree():
     described = "Tree 0\n  If (feature 0 <= 1.5)\n   If (feature 2 > 0.5)\n    Predict: 1\n   Else (feature 2 <= 0.5)\n    Predict: 0\n  Else (feature 0 > 1.5)\n"
     first, second = quality.STATISTICS[0], quality.STATISTICS[2]
@@ -286,6 +320,8 @@ def test_tool_calls_are_linked_and_checked(spark):
         (1, 3, "assistant", None, "h", "note", '{"t":"$g"}'),
         (1, 3, "assistant", None, "i", "note", '{"t":"x"}'),
         (1, 4, "tool", None, "zz", None, None),
+        (1, 5, "assistant", None, "j", "note", '{"t":"$5"}'),
+        (1, 6, "tool", "paid", "j", None, None),
     ]
     tools = [("add", "x", "integer", True), ("add", "y", "number", True), ("note", "t", "string", True)]
     table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
@@ -302,6 +338,7 @@ def test_tool_calls_are_linked_and_checked(spark):
         "g": "waits for no answered call", "h": "waits for no answered call", "i": "no result",
     }
     assert by["tool", "zz"].problem == "no call"
+    assert by["assistant", "j"].problem is None and by["assistant", "j"].step == 1
 
 
 def test_values_of_any_form_are_candidates():
