@@ -30,6 +30,7 @@ driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -56,8 +57,6 @@ class ZoneIndex:
     @property
     def extent_cells(self) -> tuple[int, int, int, int]:
         x0, y0, x1, y1 = self.extent
-        import math
-
         return (
             math.floor(x0 / self.cell), math.floor(y0 / self.cell),
             math.floor(x1 / self.cell), math.floor(y1 / self.cell),
@@ -94,6 +93,7 @@ def build_zone_index(
         F.percentile_approx(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny")), 0.5).alias("side"),
         F.min("minx").alias("x0"), F.min("miny").alias("y0"),
         F.max("maxx").alias("x1"), F.max("maxy").alias("y1"),
+        F.max(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))).alias("widest"),
         F.sum(F.size("edges")).alias("zone_edges"), F.count(F.lit(1)).alias("zone_rows"),
     ).first()
     if stats is None or stats["x0"] is None:
@@ -102,45 +102,7 @@ def build_zone_index(
         side = stats["side"] or 1.0
         cell = side / cells_per_zone if side > 0 else 1.0
     s = float(cell)
-    eps = s * 1e-9
-
-    gx = F.explode(F.sequence(F.floor(F.col("minx") / s), F.floor(F.col("maxx") / s))).alias("cx")
-    gy = F.explode(F.sequence(F.floor(F.col("miny") / s), F.floor(F.col("maxy") / s))).alias("cy")
-    per_cell = z.select("id", "edges", gx, "miny", "maxy").select("id", "edges", "cx", gy)
-
-    x0 = F.col("cx") * s - eps
-    x1 = (F.col("cx") + 1) * s + eps
-    y0 = F.col("cy") * s - eps
-    y1 = (F.col("cy") + 1) * s + eps
-    # Edges that a point of this cell can cross with a ray to +x or lie on.
-    strip = F.filter(
-        "edges",
-        lambda e: (e["by"] >= y0) & (e["ay"] <= y1) & (F.greatest(e["ax"], e["bx"]) >= x0),
-    )
-    touches_cell = F.exists(
-        "edges",
-        lambda e: (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1)
-        & (e["by"] >= y0) & (e["ay"] <= y1),
-    )
-    cx_mid = (F.col("cx") + 0.5) * s
-    cy_mid = (F.col("cy") + 0.5) * s
-    cells = (
-        per_cell.select("id", "cx", "cy", strip.alias("edges"), touches_cell.alias("boundary"))
-        .withColumn(
-            "inside",
-            F.when(~F.col("boundary"), G.contains_point(F.col("edges"), cx_mid, cy_mid)),
-        )
-        .filter(F.col("boundary") | F.col("inside"))
-        .select(
-            "id",
-            F.col("cx").cast("long").alias("cx"),
-            F.col("cy").cast("long").alias("cy"),
-            (~F.col("boundary")).alias("full"),
-            F.when(F.col("boundary"), F.col("edges")).otherwise(F.array().cast("array<struct<ax:double,ay:double,bx:double,by:double>>")).alias("edges"),
-        )
-    )
-
-    cells = cut_lineage(cells)
+    cells = cut_lineage(_quartered(z, s, stats["widest"]).select("id", "cx", "cy", "full", "edges"))
     size = cells.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges")).first()
     est = (size["rows"] or 0) * _ROW_BYTES + (size["edges"] or 0) * _EDGE_BYTES
     est += (stats["zone_rows"] or 0) * _ROW_BYTES + (stats["zone_edges"] or 0) * _EDGE_BYTES
@@ -155,6 +117,57 @@ def build_zone_index(
     )
 
 
+def _quartered(zones: DataFrame, s: float, widest: float) -> DataFrame:
+    """Cells (id, cx, cy, full, edges) of side ``s`` that each zone reaches.
+
+    A zone starts as the few blocks that cover it and is cut into quarters
+    until they are cells.  A quarter takes only the edges that matter in it, and
+    from a block that no edge touches on, none are carried at all, so a huge
+    zone never hands its whole outline to every cell.
+    """
+    no_edges = F.array().cast("array<struct<ax:double,ay:double,bx:double,by:double>>")
+    span = F.greatest(*[F.floor(F.col(f"max{c}") / s) - F.floor(F.col(f"min{c}") / s) + 1 for c in "xy"])
+    level = F.ceil(F.log2(span.cast("double"))).cast("int")
+    corner = lambda bound: F.expr(f"shiftright({bound}, start)")
+    blocks = (
+        zones.withColumn("start", level)
+        .withColumns({f"{end}{c}": F.floor(F.col(f"{end}{c}") / s).cast("long") for end in ("min", "max") for c in "xy"})
+        .select("id", "edges", "start", "miny", "maxy", F.explode(F.sequence(corner("minx"), corner("maxx"))).alias("cx"))
+        .select("id", "edges", "start", "cx", F.explode(F.sequence(corner("miny"), corner("maxy"))).alias("cy"))
+        .withColumn("full", F.lit(False))
+    )
+    eps = s * 1e-9
+    for depth in range(math.ceil(math.log2(widest / s + 2)), -1, -1):
+        side = s * 2**depth
+        if depth:  # blocks of this size or larger, before they are cut
+            now = F.col("start") == depth
+        else:
+            now = F.lit(True)
+        x0, x1 = F.col("cx") * side - eps, (F.col("cx") + 1) * side + eps
+        y0, y1 = F.col("cy") * side - eps, (F.col("cy") + 1) * side + eps
+        # Edges that a point of the block can cross with a ray to +x or lie on.
+        strip = F.filter("edges", lambda e: (e["by"] >= y0) & (e["ay"] <= y1) & (F.greatest(e["ax"], e["bx"]) >= x0))
+        touched = F.exists("edges", lambda e: F.least(e["ax"], e["bx"]) <= x1)
+        inside = G.contains_point(F.col("edges"), (F.col("cx") + 0.5) * side, (F.col("cy") + 0.5) * side)
+        open_now = now & ~F.col("full")
+        blocks = (
+            blocks.withColumn("edges", F.when(open_now, strip).otherwise(F.col("edges")))
+            .withColumn("touched", ~open_now | touched)
+            .withColumn("full", F.col("full") | (~F.col("touched") & inside))
+            .filter("touched or full")
+            .withColumn("edges", F.when(F.col("full"), no_edges).otherwise(F.col("edges")))
+            .drop("touched")
+        )
+        if depth:
+            quarters = F.array(*[F.struct((F.col("cx") * 2 + i).alias("cx"), (F.col("cy") * 2 + j).alias("cy")) for i in (0, 1) for j in (0, 1)])
+            blocks = (
+                blocks.withColumn("quarter", F.explode(F.when(now, quarters).otherwise(F.array(F.struct("cx", "cy")))))
+                .withColumns({"cx": F.col("quarter.cx"), "cy": F.col("quarter.cy"), "start": F.when(now, depth - 1).otherwise(F.col("start"))})
+                .drop("quarter")
+            )
+    return blocks
+
+
 def points_in_zones(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str = "inner") -> DataFrame:
     """Join points to every zone containing them, boundary included and holes
     excluded; a point on a shared edge or corner matches each zone touching

@@ -9,7 +9,7 @@ from sylvan.config import DEFAULT_CONFIG as C
 from sylvan.functions.geometry import utm_xy_numpy
 from sylvan.operators.matching import matched_controls
 from sylvan.operators.proximity import crime_near_sites
-from sylvan.operators.spatial import build_zone_index, nearest_cells, nearest_zones
+from sylvan.operators.spatial import build_zone_index, nearest_cells, nearest_zones, points_in_zones
 
 
 def test_matched_controls(spark):
@@ -87,3 +87,22 @@ def test_far_points_visit_few_cells(spark):
         found = {r.k: (r.GEOID, round(r.distance, 6)) for r in nearest_zones(points, index, "k", "x", "y").collect()}
         assert found == {1: (f"z{side - 1:02}02", 5000.0), 2: ("z0001", 0.5), 3: ("z0200", 90000.0), 4: ("z0000", round(700 * 2**0.5, 6))}
     assert all(visited[32][k] <= visited[4][k] + 2 and visited[32][k] <= 12 for k in visited[4])
+
+
+def test_huge_zone_among_small_ones(spark):
+    """A ring of 4,000 corners around small squares keeps short edge lists."""
+    kind = "struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>"
+    turn = lambda i: 2 * math.pi * i / 4000
+    ring = [(50 * math.cos(turn(i)), 50 * math.sin(turn(i))) for i in range(4000)]
+    box = lambda x, y: [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)]
+    corners = [(float(x), float(y)) for x in range(-20, 20, 4) for y in range(-20, 20, 4)]
+    zones = [("huge", ("Polygon", [[[*ring, ring[0]]]])), *[(f"s{i:03}", ("Polygon", [[box(*c)]])) for i, c in enumerate(corners)]]
+    index = build_zone_index(spark.createDataFrame(zones, f"GEOID string, geometry {kind}"))
+    cells = index.cells.selectExpr("full", "size(edges) n").collect()
+    assert max(r.n for r in cells) < 400 and sum(r.full for r in cells) > len(cells) / 2
+    rng = random.Random(8)
+    points = [(i, rng.uniform(-52, 52), rng.uniform(-52, 52)) for i in range(400)]
+    found = points_in_zones(spark.createDataFrame(points, "k int, x double, y double"), index, "x", "y")
+    want = {(k, "huge") for k, x, y in points if math.hypot(x, y) < 50}
+    want |= {(k, f"s{i:03}") for k, x, y in points for i, (a, b) in enumerate(corners) if a <= x <= a + 1 and b <= y <= b + 1}
+    assert {(r.k, r.GEOID) for r in found.collect()} == want
