@@ -6,13 +6,14 @@ headers: the ``.shx`` index length gives each set's record count, and the
 records are split into ranges, one input partition each.  Executors then
 read just their range: offsets from ``.shx``, shapes from ``.shp`` and the
 fixed-width attribute rows from ``.dbf``, so no file is ever read whole by
-one task and no row passes through the driver.  The folder must be visible
-to every executor at the same path (a shared or mounted file system).
+one task and no row passes through the driver.  The folder is a path that all
+executors see, or the address of a store, such as ``s3://`` or ``hdfs://``;
+ranges are read from it directly.
 
 Rows carry ``record`` (the 1-based record number), ``source`` (the set's base
 name), every ``.dbf`` field (numbers as double or bigint, text as string,
 deleted rows skipped; text is space-padded in the format, so trailing spaces
-are trimmed and blank text reads as null) and ``geometry`` in the library's
+are trimmed and blank text reads as null; the ``.cpg`` file names its encoding) and ``geometry`` in the library's
 struct form.  Polygon
 rings are grouped into parts by winding: a clockwise ring starts a part, a
 counter-clockwise ring is a hole of the part before it.  The ``.prj`` text is
@@ -22,9 +23,11 @@ checked: geographic WGS84 and UTM zone 18N (WGS84) are accepted and named in
 
 from __future__ import annotations
 
+import codecs
 import os
 import struct
 
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
     DoubleType,
@@ -41,19 +44,28 @@ _KINDS = {0: None, 1: "Point", 3: "LineString", 5: "Polygon", 8: "MultiPoint",
           21: "Point", 23: "LineString", 25: "Polygon", 28: "MultiPoint"}
 
 
-def _sets(folder: str) -> list[str]:
-    return sorted(
-        os.path.join(folder, f[:-4]) for f in os.listdir(folder)
-        if f.lower().endswith(".shp") and os.path.exists(os.path.join(folder, f[:-4] + ".shx"))
-    )
+def _store(folder: str) -> tuple[FileSystem, str]:
+    """The file system that holds ``folder``, a path or an address such as
+    ``s3://bucket/blocks``, and the folder's path there."""
+    return FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), os.path.abspath(folder))
+
+
+def _exists(fs: FileSystem, path: str) -> bool:
+    return fs.get_file_info(path).type == FileType.File
+
 
+def _sets(fs: FileSystem, folder: str) -> list[str]:
+    names = {f.path for f in fs.get_file_info(FileSelector(folder))}
+    return sorted(f[:-4] for f in names if f.lower().endswith(".shp") and f[:-4] + ".shx" in names)
 
-def crs_of(base: str) -> str:
+
+def crs_of(fs: FileSystem, base: str) -> str:
     """EPSG name of a set's ``.prj``; refuses systems the study cannot use."""
     prj = base + ".prj"
-    if not os.path.exists(prj):
+    if not _exists(fs, prj):
         return "EPSG:4326"
-    text = open(prj, encoding="latin-1").read().upper()
+    with fs.open_input_file(prj) as f:
+        text = f.read().decode("latin-1").upper()
     if "PROJCS" not in text and ("WGS_1984" in text or "WGS 84" in text or "WGS84" in text):
         return "EPSG:4326"
     if "UTM" in text and ("ZONE_18N" in text or "ZONE 18N" in text) and ("WGS" in text):
@@ -61,8 +73,20 @@ def crs_of(base: str) -> str:
     raise ValueError(f"unsupported coordinate system in {prj}")
 
 
-def _dbf_fields(base: str):
-    with open(base + ".dbf", "rb") as f:
+def text_encoding(fs: FileSystem, base: str) -> str:
+    """Encoding of a set's texts by its ``.cpg`` file, Latin-1 without one.
+    The file holds a name such as ``UTF-8`` or the number of a code page."""
+    cpg = base + ".cpg"
+    if not _exists(fs, cpg):
+        return "latin-1"
+    with fs.open_input_file(cpg) as f:
+        name = f.read().decode("latin-1").strip()
+    number = name.upper().removeprefix("ANSI").strip()
+    return codecs.lookup({"88591": "latin-1"}.get(number, f"cp{number}") if number.isdigit() else name).name
+
+
+def _dbf_fields(fs: FileSystem, base: str, encoding: str):
+    with fs.open_input_file(base + ".dbf") as f:
         head = f.read(32)
         n_rec, head_len, rec_len = struct.unpack("<IHH", head[4:12])
         fields = []
@@ -70,7 +94,7 @@ def _dbf_fields(base: str):
             d = f.read(32)
             if not d or d[0] == 0x0D:
                 break
-            name = d[:11].split(b"\x00")[0].decode("latin-1").strip()
+            name = d[:11].split(b"\x00")[0].decode(encoding, "replace").strip()
             fields.append((name, chr(d[11]), d[16], d[17]))
     return n_rec, head_len, rec_len, fields
 
@@ -81,8 +105,8 @@ def _field_type(kind: str, decimals: int):
     return StringType()
 
 
-def _convert(raw: bytes, kind: str, decimals: int):
-    text = raw.decode("latin-1").strip()
+def _convert(raw: bytes, kind: str, decimals: int, encoding: str):
+    text = raw.decode(encoding, "replace").strip()
     if kind in ("N", "F"):
         if not text or text.startswith("*"):
             return None
@@ -141,9 +165,10 @@ class ShapefileReader(DataSourceReader):
 
     def partitions(self):
         out = []
-        for base in _sets(self.folder):
-            crs_of(base)
-            n = (os.path.getsize(base + ".shx") - 100) // 8
+        fs, folder = _store(self.folder)
+        for base in _sets(fs, folder):
+            crs_of(fs, base)
+            n = (fs.get_file_info(base + ".shx").size - 100) // 8
             for first in range(0, n, self.rows_per_partition):
                 out.append(_Range(base, first, min(n, first + self.rows_per_partition)))
         return out or [_Range("", 0, 0)]
@@ -151,11 +176,15 @@ class ShapefileReader(DataSourceReader):
     def read(self, partition: _Range):
         if partition.last <= partition.first:
             return
-        base = partition.base
-        crs = crs_of(base)
-        n_rec, head_len, rec_len, fields = _dbf_fields(base)
+        base, fs = partition.base, _store(self.folder)[0]
+        crs, encoding = crs_of(fs, base), text_encoding(fs, base)
+        n_rec, head_len, rec_len, fields = _dbf_fields(fs, base, encoding)
         wanted = [f.name for f in self.schema.fields]
-        with open(base + ".shx", "rb") as shx, open(base + ".shp", "rb") as shp, open(base + ".dbf", "rb") as dbf:
+        with (
+            fs.open_input_file(base + ".shx") as shx,
+            fs.open_input_file(base + ".shp") as shp,
+            fs.open_input_file(base + ".dbf") as dbf,
+        ):
             shx.seek(100 + 8 * partition.first)
             index = shx.read(8 * (partition.last - partition.first))
             dbf.seek(head_len + rec_len * partition.first)
@@ -168,7 +197,7 @@ class ShapefileReader(DataSourceReader):
                     continue
                 attrs, pos = {}, 1
                 for name, kind, width, dec in fields:
-                    attrs[name] = _convert(rec[pos:pos + width], kind, dec) if rec else None
+                    attrs[name] = _convert(rec[pos:pos + width], kind, dec, encoding) if rec else None
                     pos += width
                 values = {
                     "record": partition.first + i + 1,
@@ -192,15 +221,15 @@ class ShapefileDataSource(DataSource):
         return self.options.get("path")
 
     def schema(self):
-        sets = _sets(self._folder())
+        fs, folder = _store(self._folder())
         fields = [
             StructField("record", LongType()),
             StructField("source", StringType()),
             StructField("crs", StringType()),
         ]
         seen = set()
-        for base in sets:
-            for name, kind, _, dec in _dbf_fields(base)[3]:
+        for base in _sets(fs, folder):
+            for name, kind, _, dec in _dbf_fields(fs, base, text_encoding(fs, base))[3]:
                 if name not in seen:
                     seen.add(name)
                     fields.append(StructField(name, _field_type(kind, dec)))
