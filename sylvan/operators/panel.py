@@ -25,6 +25,13 @@ def complaint_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("GEOID", "year", "OFNS_DESC").agg(F.count(F.lit(1)).alias("crime_count"))
 
 
+def counts_of_places(places: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Complaint counts per tract, year and category from complaints that were
+    already counted (``n``) by place, year and category."""
+    found = points_in_zones(places, index, "Longitude", "Latitude", "inner")
+    return found.groupBy(index.id_col, "year", "OFNS_DESC").agg(F.sum("n").alias("crime_count"))
+
+
 def site_tract_assignment(sites: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each site with the tracts containing its centroid ('within'); a site in
     none gets its single nearest tract ('nearest')."""

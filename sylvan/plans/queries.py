@@ -182,8 +182,19 @@ def dense_tract_ids(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def audit_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Row and unit counts at each stage of the panel build."""
-    st = _study(spark, data_dir, config)
+    """Row and unit counts at each stage of the panel build.
+
+    Complaints are read once: their study rows are counted by place, year and
+    category, and the panel is built from these counts.
+    """
+    st = Study(spark, data_dir, config)
+    passed = I.rejection_reason(config).isNull()
+    keys = {"year": C.parse_mdy_year("CMPLNT_FR_DT"), **{c: F.col(c) for c in ("OFNS_DESC", "Latitude", "Longitude")}}
+    places = cut_lineage(
+        st.table("complaints").select(passed.alias("passed"), *[F.when(passed, v).alias(c) for c, v in keys.items()])
+        .groupBy("passed", *keys).agg(F.count(F.lit(1)).alias("n"))
+    )
+    st.counts = cut_lineage(P.counts_of_places(places.filter("passed"), st.tract_index))
     sites_all = I.planting_season_years(st.table("plantings"), config)
     assignment = st.assignment
     panel = st.panel
@@ -192,13 +203,14 @@ def audit_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CO
         return df.select(F.lit(name).alias("metric"), F.col("value").cast("long").alias("value"))
 
     cnt = F.count(F.lit(1)).alias("value")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias("value")
     parts = [
         metric("tract_rows", st.table("tracts").agg(cnt)),
         metric("water_tracts", I.water_tract_ids(st.table("tracts"), config).agg(cnt)),
         metric("land_tracts", st.tract_ids.agg(cnt)),
-        metric("complaint_rows", st.table("complaints").agg(cnt)),
-        metric("study_complaints", st.complaints.agg(cnt)),
-        metric("complaint_tract_pairs", st.pairs.agg(cnt)),
+        metric("complaint_rows", places.agg(total("n"))),
+        metric("study_complaints", places.filter("passed").agg(total("n"))),
+        metric("complaint_tract_pairs", st.counts.agg(total("crime_count"))),
         metric("site_rows", sites_all.agg(cnt)),
         metric("sites_from_2007", st.sites.agg(cnt)),
         metric("sites_nearest", assignment.filter(F.col("matched_by") == "nearest").agg(cnt)),

@@ -264,3 +264,13 @@ def test_balance(ask):
     report = ask("balance_report")
     assert [r[0] for r in report] == [r[0] for r in table]
     assert report[0][1:] == ("70000 (20000)", "30000 ()", "40000") and report[1][1:] == ("0.300 (0.173)", "0.400 ()", "-0.100")
+
+
+def test_audit_counts(spark, folder):
+    found = {r.metric: r.value for r in Q.audit_counts(spark, folder).collect()}
+    rows = sum(COUNTS.values())
+    assert found == {
+        "tract_rows": 7, "water_tracts": 1, "land_tracts": 5, "complaint_rows": rows + 10, "study_complaints": rows + 2,
+        "complaint_tract_pairs": rows, "site_rows": 7, "sites_from_2007": 4, "sites_nearest": 1, "treated_tracts": 3,
+        "never_treated_tracts": 2, "panel_rows": len(PANEL), "panel_years": 14, "panel_categories": 6,
+    }
