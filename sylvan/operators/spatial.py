@@ -19,7 +19,7 @@ nested loop.  ``ZoneIndex`` turns the predicate into an equi-join:
   large share of all points).
 
 The nearest-zone search descends a pyramid over the cells that zone boundaries
-touch.  A cell of each level covers four of the level below and holds the box
+touch.  A cell of each level covers sixteen of the level below and holds the box
 of the boundary inside it and the boundary's outermost points.  The box bounds
 the distance to anything in the cell from below, the points bound the distance
 to the nearest zone from above, so each level keeps only the few cells that can
@@ -43,6 +43,9 @@ from sylvan.session import DEFAULT_BROADCAST_LIMIT, cut_lineage, maybe_broadcast
 _ROW_BYTES = 96
 _EDGE_BYTES = 40
 
+# Zones up to 2**DIRECT cells wide are cut into cells at once.
+DIRECT = 5
+
 
 @dataclass
 class ZoneIndex:
@@ -120,14 +123,14 @@ def build_zone_index(
 def _quartered(zones: DataFrame, s: float, widest: float) -> DataFrame:
     """Cells (id, cx, cy, full, edges) of side ``s`` that each zone reaches.
 
-    A zone starts as the few blocks that cover it and is cut into quarters
-    until they are cells.  A quarter takes only the edges that matter in it, and
+    A zone starts as at most 33 x 33 blocks that cover it, which are cells for
+    zones of ordinary size, and blocks are cut into quarters until they are cells.  A quarter takes only the edges that matter in it, and
     from a block that no edge touches on, none are carried at all, so a huge
     zone never hands its whole outline to every cell.
     """
     no_edges = F.array().cast("array<struct<ax:double,ay:double,bx:double,by:double>>")
     span = F.greatest(*[F.floor(F.col(f"max{c}") / s) - F.floor(F.col(f"min{c}") / s) + 1 for c in "xy"])
-    level = F.ceil(F.log2(span.cast("double"))).cast("int")
+    level = F.greatest(F.ceil(F.log2(span.cast("double"))).cast("int") - DIRECT, F.lit(0))
     corner = lambda bound: F.expr(f"shiftright({bound}, start)")
     blocks = (
         zones.withColumn("start", level)
@@ -137,7 +140,7 @@ def _quartered(zones: DataFrame, s: float, widest: float) -> DataFrame:
         .withColumn("full", F.lit(False))
     )
     eps = s * 1e-9
-    for depth in range(math.ceil(math.log2(widest / s + 2)), -1, -1):
+    for depth in range(max(math.ceil(math.log2(widest / s + 2)) - DIRECT, 0), -1, -1):
         side = s * 2**depth
         if depth:  # blocks of this size or larger, before they are cut
             now = F.col("start") == depth
@@ -192,18 +195,18 @@ def points_in_zones(points: DataFrame, index: ZoneIndex, x: str, y: str, how: st
     return out.drop("_cx", "_cy", "_zcx", "_zcy", "_full", "_edges")
 
 
-def boundary_pyramid(index: ZoneIndex) -> tuple[DataFrame, dict[int, int]]:
+def boundary_pyramid(index: ZoneIndex) -> tuple[DataFrame, int]:
     """Cells touched by zone boundaries, at every level from the index's own
-    cells (0) up to the first that covers all zones with at most 2 x 2 cells.
+    cells (0) up to the first that covers all zones with at most 8 x 8 cells.
 
     Columns: level, cx, cy, the boundary's box in the cell (minx, miny, maxx,
     maxy) and its outermost points (west, east: x and y; south, north: y and
-    x).  Also returns the number of cells of each level.
+    x).  Also returns the highest level.
     """
     s = index.cell
     x0, y0, x1, y1 = index.extent_cells
     top = 0
-    while (x1 >> top) - (x0 >> top) > 1 or (y1 >> top) - (y0 >> top) > 1:
+    while (x1 >> 2 * top) - (x0 >> 2 * top) > 7 or (y1 >> 2 * top) - (y0 >> 2 * top) > 7:
         top += 1
     left, low = F.col("cx") * s, F.col("cy") * s
     touching = F.filter("edges", lambda e: (
@@ -224,15 +227,14 @@ def boundary_pyramid(index: ZoneIndex) -> tuple[DataFrame, dict[int, int]]:
             "miny": F.greatest(low, "south.y"), "maxy": F.least(low + s, "north.y"),
         })
     )
-    up = lambda c: F.expr(f"shiftright({c}, level)").alias(c)
+    up = lambda c: F.expr(f"shiftright({c}, 2 * level)").alias(c)
     pyramid = (
         bounds.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
         .groupBy("level", up("cx"), up("cy"))
         .agg(*[F.min(c).alias(c) for c in ("minx", "miny", "west", "south")],
              *[F.max(c).alias(c) for c in ("maxx", "maxy", "east", "north")])
     )
-    pyramid = cut_lineage(pyramid)
-    return pyramid, {r["level"]: r["count"] for r in pyramid.groupBy("level").count().collect()}
+    return cut_lineage(pyramid), top
 
 
 def nearest_cells(points: DataFrame, index: ZoneIndex, key: str, x: str, y: str) -> DataFrame:
@@ -240,15 +242,15 @@ def nearest_cells(points: DataFrame, index: ZoneIndex, key: str, x: str, y: str)
     key, _px, _py, _qx and _qy (the cell).  Nearly always a handful."""
     finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))  # false for NaN, which Spark orders last
     near = points.filter(finite).select(F.col(key), F.col(x).alias("_px"), F.col(y).alias("_py"))
-    pyramid, sizes = boundary_pyramid(index)
-    top = max(sizes)
-    x0, y0, x1, y1 = (c >> top for c in index.extent_cells)
+    pyramid, top = boundary_pyramid(index)
+    x0, y0, x1, y1 = (c >> 2 * top for c in index.extent_cells)
     corners = [F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in range(x0, x1 + 1) for j in range(y0, y1 + 1)]
-    below = [F.struct((F.col("_qx") * 2 + i).alias("x"), (F.col("_qy") * 2 + j).alias("y")) for i in (0, 1) for j in (0, 1)]
+    below = [F.struct((F.col("_qx") * 4 + i).alias("x"), (F.col("_qy") * 4 + j).alias("y")) for i in range(4) for j in range(4)]
     away = lambda low, high, at: F.greatest(F.col(low) - F.col(at), F.col(at) - F.col(high), F.lit(0.0))
     to = lambda point: F.hypot(F.col(f"{point}.x") - F.col("_px"), F.col(f"{point}.y") - F.col("_py"))
     for level in range(top, -1, -1):
-        cells = maybe_broadcast(pyramid.filter(F.col("level") == level), sizes[level] * 2 * _ROW_BYTES, index.broadcast_limit)
+        # No level has more rows than the index, and a row is at most twice as wide.
+        cells = maybe_broadcast(pyramid.filter(F.col("level") == level), 2 * index.estimated_bytes, index.broadcast_limit)
         near = (
             near.withColumn("_q", F.explode(F.array(*(corners if level == top else below))))
             .withColumns({"_qx": F.col("_q.x").cast("long"), "_qy": F.col("_q.y").cast("long")})
