@@ -39,6 +39,7 @@ WORD = r"[^\x20\x09-\x0D.,;:!?]+"
 LONGEST = 4
 PARTITION_MASS = 8_000_000  # phrase occurrences summarised in one hash partition
 BITMAP_BITS = 27  # a bitmap of surviving keys has 2**27 bits, 16 MB
+HELD_PHRASES = 6_000_000  # phrase occurrences that a task summarises at once
 KEY_BYTES = 5  # that tell the keys of one partition apart
 _SUMMARY = "part int, mass long, keys binary, counts binary"
 
@@ -125,22 +126,32 @@ def surviving_keys(rows: DataFrame, lengths: tuple[int, ...], least: int, mass:
 
     def summarise(batches):
         marks = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-        for part in text_slices(batches, 1, 16 << 20):
+        held, waiting = [], 0
+        for part in text_slices(batches, 1, 2 << 20):
             words, _, _, keys = _read_words(part)
-            found = np.sort(np.concatenate([k for _, _, k in _phrases(words.piece, keys, lengths, marks)]))
-            if not len(found):
-                continue
-            first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-            counts, found = np.diff(np.append(first, len(found))).astype("<u4"), found[first]
-            parts = (found >> np.uint64(64 - bits)).astype(np.int32)
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(parts)) + 1, [len(parts)]])
-            spans = list(zip(cuts[:-1], cuts[1:]))
-            for some in range(0, len(spans), 64):
-                held = spans[some : some + 64]
-                out = [(int(parts[a]), int(counts[a:b].sum()), None, None) for a, b in held]
-                out += [(int(parts[a]), None, packed(found[a:b], bits), counts[a:b].tobytes()) for a, b in held]
-                types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["part", "mass", "keys", "counts"])
+            held += [k for _, _, k in _phrases(words.piece, keys, lengths, marks)]
+            waiting += sum(map(len, held[-len(lengths) :]))
+            if waiting > HELD_PHRASES:
+                yield from summary_rows(held)
+                held, waiting = [], 0
+        if waiting:
+            yield from summary_rows(held)
+
+    def summary_rows(held):
+        found = np.concatenate(held)
+        held.clear()
+        found.sort()
+        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+        counts, found = np.diff(np.append(first, len(found))).astype("<u4"), found[first]
+        parts = (found >> np.uint64(64 - bits)).astype(np.int32)
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(parts)) + 1, [len(parts)]])
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        for some in range(0, len(spans), 64):
+            held = spans[some : some + 64]
+            out = [(int(parts[a]), int(counts[a:b].sum()), None, None) for a, b in held]
+            out += [(int(parts[a]), None, packed(found[a:b], bits), counts[a:b].tobytes()) for a, b in held]
+            types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["part", "mass", "keys", "counts"])
 
     def merge(batches):
         """Rows of one partition come together, those with a mass first."""
@@ -202,7 +213,7 @@ def exact_counts(rows: DataFrame, bitmaps: list, least: int) -> DataFrame:
 
     def count(batches):
         short, long = (np.frombuffer(b.value, np.uint8) for b in bitmaps)
-        for part in text_slices(batches, 1, 8 << 20):
+        for part in text_slices(batches, 1, 4 << 20):
             words, lang, names, keys = _read_words(part)
             # A phrase is named by the number of its first words and its last word, so equal names are equal words.
             name = words.number * len(names) + lang
