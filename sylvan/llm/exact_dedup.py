@@ -2,17 +2,20 @@
 
 Every text gets a 64-bit key.  A directory over the leading key bits assigns
 keys to buckets: it doubles its depth wherever a bucket would hold more than
-``capacity`` entries, so a bucket is always small enough for its owner task.
-Entries whose key or digest meets another one are settled by comparing the
-whole normalised texts.  The finished index is written to the shared work
-folder, one owner task per bucket, and documents are looked up in it.
+``capacity`` different keys.  Texts are sent to their bucket, where those of one
+key form a group only if the whole normalised texts are equal; different texts
+of one key are chained behind it, told apart by their SHA-256.  The finished
+index is written to the shared work folder, one owner task per bucket, and
+every document is looked up in its bucket.
 
 Copies are combined before every shuffle, so a text that makes up a third of
 the corpus costs one entry per task.  All work is in DataFrame functions.
 
 Defined cases: a null text counts as empty; a row without an id always stays,
 and names the largest id of its group; rows that share id and text stay or go
-together; an empty table gives an empty result; further columns are ignored.
+together; a text that shares its id with another text is judged by itself; very
+long texts are compared whole; an empty table gives an empty result; further
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from pyspark.sql import functions as F
 from sylvan.llm.common import lower_ascii, store
 
 
-def _normal(text: str) -> Column:
-    return lower_ascii(F.coalesce(F.col(text), F.lit("")))
+def _normal(text: str | Column) -> Column:
+    return lower_ascii(F.coalesce(text, F.lit("")))
 
 
 def _prefix(bits: int) -> Column:
@@ -53,6 +56,11 @@ def directory(entries: DataFrame, capacity: int, max_depth: int) -> DataFrame:
     )
 
 
+def _bucketed(rows: DataFrame, owners: DataFrame, max_depth: int) -> DataFrame:
+    """``rows`` (key, ...) with the bucket that the directory names for their key."""
+    return rows.withColumn("prefix", _prefix(max_depth)).join(F.broadcast(owners), "prefix", "left").drop("prefix", "depth")
+
+
 def build_index(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -62,49 +70,37 @@ def build_index(
 ) -> tuple[DataFrame, DataFrame]:
     """Index the texts of ``docs``.
 
-    Returns the keyed documents (id, key, sha) and the index (bucket, key, sha,
-    keep_id, group_size), one row per distinct normalised text.
+    Returns the keyed documents (bucket, key, sha, id) and the index (bucket,
+    key, sha, keep_id, group_size), one row per distinct normalised text.
     """
     text = _normal(text_col)
     keyed = store(
         docs.select(
-            F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("sha")
+            F.xxhash64(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("sha"), F.col(id_col).alias("id")
         ),
         "exact-keys",
     )
-    entries = keyed.groupBy("key", "sha").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    met = entries.filter("group_size > 1 and keep_id is not null").select("key", "sha")
-    # Texts whose digests meet are compared whole: equal bytes form one group.
-    compared = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("raw"))
-        .join(keyed.join(met, ["key", "sha"]).select("id", "key", "sha").distinct(), "id")
-        .groupBy("key", "sha", _normal("raw").alias("whole"))
-        .agg(F.max("id").alias("compared_id"))
-        .filter(F.unhex(F.sha2("whole", 256)) == F.col("sha"))
-        .select("key", "sha", "compared_id")
-    )
-    checked = store(
-        entries.join(compared, ["key", "sha"], "left").select(
-            "key", "sha", F.coalesce("compared_id", "keep_id").alias("keep_id"), "group_size"
-        ),
-        "exact-entries",
-    )
-    owners = F.broadcast(directory(checked, capacity, max_depth))  # at most 2**max_depth rows
+    owners = store(directory(keyed.select("key").distinct(), capacity, max_depth), "exact-directory")
+    entries = _bucketed(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("whole")), owners, max_depth)
+    # Inside a bucket, texts whose keys meet are one group only if all their bytes agree.
+    groups = entries.groupBy("bucket", "key", "whole").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     index = (
-        checked.withColumn("prefix", _prefix(max_depth))
-        .join(owners, "prefix")
-        .select("bucket", "key", "sha", "keep_id", "group_size")
+        groups.select("bucket", "key", F.unhex(F.sha2("whole", 256)).alias("sha"), "keep_id", "group_size")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "key")
     )
-    return keyed, store(index, "exact-index")
+    return _bucketed(keyed, owners, max_depth), store(index, "exact-index")
+
+
+def _looked_up(docs: DataFrame, id_col: str, text_col: str, **index_options) -> DataFrame:
+    keyed, index = build_index(docs, id_col, text_col, **index_options)
+    return keyed.join(index, ["bucket", "key", "sha"])
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
     """The copy group of every document: id, keep_id (the largest id of the
     group), group_size, kept, and the SHA-256 of the normalised text."""
-    keyed, index = build_index(docs, id_col, text_col, **index_options)
-    return keyed.join(index, ["key", "sha"]).select(
+    return _looked_up(docs, id_col, text_col, **index_options).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
@@ -115,5 +111,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
     """The rows of ``docs`` that stay: of equal texts, those with the largest id."""
-    gone = exact_groups(docs, id_col, text_col, **index_options).filter(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    gone = _looked_up(docs, id_col, text_col, **index_options).filter("id <> keep_id").select(
+        F.col("id").alias("gone_id"), F.col("key").alias("gone_key")
+    )
+    same = (docs[id_col] == gone["gone_id"]) & (F.xxhash64(_normal(docs[text_col])) == gone["gone_key"])
+    return docs.join(gone, same, "left_anti")

@@ -58,6 +58,13 @@ def test_exact_groups(docs, rows, no_docs):
     assert exact_dedup.exact_groups(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_alone(spark):
+    made = [(1, "copy", 0), (1, "only one", 0), (2, "COPY", 0), (3, "long " * 200_000, 0), (4, "Long " * 200_000, 0), (None, "copy", 0)]
+    table = spark.createDataFrame(made, "doc_id long, text string, gone_id int")
+    kept = exact_dedup.drop_exact_copies(table).collect()
+    assert sorted((r.doc_id or 0, r.text[:8]) for r in kept) == [(0, "copy"), (1, "only one"), (2, "COPY"), (4, "Long Lon")]
+
+
 def test_directory_splits_overfull_buckets(spark):
     entries = spark.range(2000).selectExpr("xxhash64(id) key")
     found = exact_dedup.directory(entries, capacity=100, max_depth=10).collect()
