@@ -4,21 +4,21 @@
 (id, digest, length) are shuffled for that.  Of equal payloads of at least
 ``smallest`` bytes the page with the largest id is written as a response; the
 others become revisit records that refer to it and carry no payload.
-``read_archives`` parses the records back and resolves every revisit to its
+``read_archives`` parses the records back as a stream, one record at a time
+whatever an archive's size, and ``resolve_revisits`` links revisits to their
 response.  Archives are gzip-compressed WARC 1.1 files, written and read by
 Spark's own file sources, so they can lie in any store that Spark reaches.
 
 Defined cases: a null payload is empty; a null id is written as an empty one
 and never refers or is referred to; a null address is left out; line breaks in
 an address are percent-encoded; pages that share id and payload are all
-responses if theirs is the largest id; an empty table gives an empty archive.
+responses if theirs is the largest id; further columns are ignored; an empty
+table gives an empty archive.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,8 +103,41 @@ def write_archives(
     )
 
 
-def parse_records(archive: io.BufferedIOBase):
-    """(header fields, payload bytes) of every record of an open archive."""
+class _Joined:
+    """The archive that ``pieces`` were cut from at every RECORD_END, as a stream."""
+
+    def __init__(self, pieces):
+        self.pieces, self.held, self.at = iter(pieces), b"", 0
+
+    def _more(self) -> bool:
+        piece = next(self.pieces, None)
+        if piece is None:
+            return False
+        self.held, self.at = piece + RECORD_END.encode(), 0
+        return True
+
+    def readline(self) -> bytes:
+        found = b""
+        while not found.endswith(b"\n") and (self.at < len(self.held) or self._more()):
+            end = self.held.find(b"\n", self.at) + 1 or len(self.held)
+            found += self.held[self.at : end]
+            self.at = end
+        return found
+
+    def read(self, size: int) -> bytes:
+        parts = []
+        while size > 0 and (self.at < len(self.held) or self._more()):
+            parts.append(self.held[self.at : self.at + size])
+            self.at += len(parts[-1])
+            size -= len(parts[-1])
+        return b"".join(parts)
+
+
+def parse_records(pieces):
+    """(header fields, payload bytes) of every record of archives that were cut
+    at every RECORD_END.  Payloads may hold that mark: lengths count, so one
+    record at most is held at a time."""
+    archive = _Joined(pieces)
     while line := archive.readline():
         if not line.strip():
             continue
@@ -122,7 +155,7 @@ def _page(urn: str | None) -> int | None:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives under ``path``, revisits resolved.
+    """Every record of the gzip-compressed archives under ``path``.
 
     Returns page_id, url, record_type, refers_to, payload_digest and
     payload_bytes (both of the full payload) and payload (null for revisits,
@@ -131,38 +164,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     names = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()]
 
-    def rows(archive):
-        for fields, payload in parse_records(archive):
+    def batch(out):
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+
+    def parse(batches):
+        out, held = [], 0
+        for fields, payload in parse_records(piece.as_py() for part in batches for piece in part.column(0)):
             kind = fields["warc-type"]
             own = kind != "revisit"
             digest = hashlib.sha1(payload).hexdigest() if own else fields["warc-payload-digest"].removeprefix("sha1:")
-            yield (
+            out.append((
                 _page(fields["warc-record-id"]), fields.get("warc-target-uri"), kind, _page(fields.get("warc-refers-to")),
                 digest, len(payload) if own else None, payload.decode() if own else None,
-            )
-
-    def batch(out):
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    def parse(batches):
-        for part in batches:
-            for content in part.column(0):
+            ))
+            held += len(payload)
+            if held > 4 << 20 or len(out) >= 10_000:
+                yield batch(out)
                 out, held = [], 0
-                with gzip.open(io.BytesIO(content.as_buffer())) as archive:
-                    for row in rows(archive):
-                        out.append(row)
-                        held += row[5] or 0
-                        if held > 4 << 20 or len(out) >= 10_000:
-                            yield batch(out)
-                            out, held = [], 0
-                if out:
-                    yield batch(out)
-
-    found = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-        .select("content").mapInArrow(parse, RECORD_SCHEMA)
-    )
-    return found
+        if out:
+            yield batch(out)
+
+    # Compressed files are never split, so a task gets the pieces of whole archives in their order.
+    pieces = spark.read.option("lineSep", RECORD_END).option("pathGlobFilter", "*.gz").text(path)
+    return pieces.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def resolve_revisits(found: DataFrame) -> DataFrame:
