@@ -2,8 +2,8 @@
 
 Calls and results are joined on conversation and call id.  An argument
 "$id" stands for the result of call ``id`` if the conversation has such a
-call, and is plain text otherwise; calls get the step at which everything they wait for is answered, so (turn, step) is a
-topological order.  Arguments are checked against the tools' parameters, and
+call, and is plain text otherwise; calls get the step at which everything they
+wait for is answered, so (turn, step) is a topological order.  Arguments are checked against the tools' parameters, and
 every message becomes canonical JSON: keys in order, no white space.  All work
 is in DataFrame functions.
 
@@ -34,20 +34,47 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
-def call_steps(calls: DataFrame) -> DataFrame:
+def call_steps(calls: DataFrame, most_links: int = 1000) -> DataFrame:
     """Step of every call (conv_id, call_id): 0 if its arguments wait for no
     other call, else one more than the latest it waits for.  Calls that wait
-    for each other are missing."""
+    for each other are missing.
+
+    A conversation of up to ``most_links`` links is ordered as one row, however
+    long its chains are; larger ones are ordered step by step across tasks.
+    """
     waits = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1)))
     known = calls.select("conv_id", F.col("call_id").alias("first"))
     links = calls.select(*KEY, F.explode(waits).alias("first")).distinct()
     edges = store(links.join(known, ["conv_id", "first"], "left_semi").select(*KEY, "first"), "call-edges")
-    done = calls.select(*KEY).distinct().join(edges, KEY, "left_anti").withColumn("step", F.lit(0))
-    done = store(done, "call-steps")
+    free = calls.select(*KEY).distinct().join(edges, KEY, "left_anti").withColumn("step", F.lit(0))
+    large = edges.groupBy("conv_id").agg(F.count("*").alias("links")).filter(F.col("links") > most_links)
+    # Each turn of the fold takes out the calls that wait for none of those left.
+    ordered = (
+        edges.join(large, "conv_id", "left_anti")
+        .groupBy(*KEY).agg(F.collect_list("first").alias("waits"))
+        .groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "waits")).alias("open"))
+        .selectExpr("conv_id", """inline(aggregate(
+            sequence(1, size(open)),
+            struct(open, cast(array() AS array<struct<call_id: string, step: int>>) AS done),
+            (s, step) -> struct(
+                filter(s.open, c -> arrays_overlap(c.waits, s.open.call_id)) AS open,
+                concat(s.done, transform(
+                    filter(s.open, c -> NOT arrays_overlap(c.waits, s.open.call_id)),
+                    c -> struct(c.call_id AS call_id, step AS step))) AS done),
+            s -> s.done))""")
+    )
+    return free.unionByName(ordered).unionByName(_steps_across_tasks(edges.join(large, "conv_id", "left_semi"), free))
+
+
+def _steps_across_tasks(edges: DataFrame, free: DataFrame) -> DataFrame:
+    """Steps of the calls in ``edges``, one round for each step; ``free`` holds
+    the calls of step 0."""
+    edges = store(edges, "long-call-edges")
+    answered = store(free.join(edges.select("conv_id").distinct(), "conv_id", "left_semi"), "call-steps")
     while True:
         ready = (
-            edges.join(done.select(*KEY), KEY, "left_anti")
-            .join(done.select("conv_id", F.col("call_id").alias("first"), "step"), ["conv_id", "first"], "left")
+            edges.join(answered.select(*KEY), KEY, "left_anti")
+            .join(answered.select("conv_id", F.col("call_id").alias("first"), "step"), ["conv_id", "first"], "left")
             .groupBy(*KEY)
             .agg((F.max("step") + 1).alias("step"), F.count("step").alias("answered"), F.count("*").alias("all"))
             .filter("answered = all")
@@ -55,8 +82,8 @@ def call_steps(calls: DataFrame) -> DataFrame:
         )
         ready = store(ready, "call-steps")
         if ready.isEmpty():
-            return done
-        done = done.unionByName(ready)
+            return answered.filter("step > 0")
+        answered = answered.unionByName(ready)
 
 
 def argument_problem(given: str, parameters: str) -> Column:
@@ -90,9 +117,11 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = rows.filter("tool is not null")
     results = rows.filter("tool is null and role = 'tool'")
     answers = results.groupBy(*KEY).agg(F.min(F.coalesce("text", F.lit(""))).alias("answer"))
-    steps = call_steps(calls)
+    steps = call_steps(calls.filter("conv_id is not null and call_id is not null"))
+    step = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), 0).otherwise(F.col("step"))
     checked = (
         calls.join(schemas, "tool", "left").join(answers, KEY, "left").join(steps, KEY, "left")
+        .withColumn("step", step)
         .withColumn("given", F.from_json(canonical(F.col("arguments")), "map<string,variant>"))
         .withColumn("problem", F.coalesce(
             argument_problem("given", "parameters"),

@@ -256,6 +256,15 @@ def test_archives_resolve_revisits(spark, scratch_dir):
     assert warc.read_archives(spark, scratch_dir + "/e").count() == 0
 
 
+def test_archives_are_read_as_a_stream(spark, scratch_dir):
+    rng = random.Random(8)  # made-up payloads of line breaks in every order, also at both ends
+    texts = ["".join(rng.choice(["\r", "\n", "\r\n", "\r\n\r\n", "é", "WARC/1.1"]) for _ in range(rng.randrange(40))) for _ in range(300)]
+    texts.append("\r\n\r" * 300_000)
+    table = spark.createDataFrame([(i, "u", t, "x") for i, t in enumerate(texts)], "page_id long, url string, html string, original string")
+    warc.write_archives(table.repartition(3), scratch_dir + "/w", records_per_file=70)
+    assert {r.page_id: r.payload for r in warc.read_archives(spark, scratch_dir + "/w").collect()} == dict(enumerate(texts))
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = random.Random(5)
 
@@ -329,6 +338,7 @@ def test_tool_calls_are_linked_and_checked(spark):
         (1, 4, "tool", None, "zz", None, None),
         (1, 5, "assistant", None, "j", "note", '{"t":"$5"}'),
         (1, 6, "tool", "paid", "j", None, None),
+        (None, 7, "assistant", None, "k", "note", '{"t":"$j"}'),
     ]
     tools = [("add", "x", "integer", True), ("add", "y", "number", True), ("note", "t", "string", True)]
     table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
@@ -344,10 +354,24 @@ def test_tool_calls_are_linked_and_checked(spark):
         "c": "missing or mistyped: x", "d": "unknown tool", "e": "malformed arguments", "f": "not a parameter: z",
         "g": "waits for no answered call", "h": "waits for no answered call", "i": "no result",
     }
+    assert (by["assistant", "k"].problem, by["assistant", "k"].step) == ("no result", 1)
     assert by["tool", "zz"].problem == "no call"
     assert by["assistant", "j"].problem is None and by["assistant", "j"].step == 1
 
 
+def test_long_chains_of_calls_are_ordered(spark):
+    # Made-up calls: a chain of 100, a ring, and one that waits for two others.
+    made = [(1, f"c{i}", '{"x":"$c%d"}' % (i - 1)) for i in range(100)] + [(2, "a", '{"x":"$b"}'), (2, "b", '{"x":"$a"}')]
+    made += [(3, "p", "{}"), (3, "q", '["$p"]'), (3, "r", '["$p","$q"]')]
+    calls = spark.createDataFrame(made, "conv_id long, call_id string, arguments string").repartition(4)
+    want = {(1, f"c{i}", i) for i in range(100)} | {(3, "p", 0), (3, "q", 1), (3, "r", 2)}
+    assert {tuple(r) for r in toolchat.call_steps(calls).collect()} == want
+    few = calls.filter("conv_id > 1 or call_id in ('c0', 'c1', 'c2', 'c3')")
+    want = {w for w in want if w[0] > 1 or w[2] < 4}
+    assert {tuple(r) for r in toolchat.call_steps(few, most_links=2).collect()} == want
+    assert toolchat.call_steps(calls.filter("conv_id > 3")).count() == 0
+
+
 def test_values_of_any_form_are_candidates():
     # Invented credentials.
     key, run = "AKIA" + "Q7" * 8, "f00d" * 6
