@@ -10,11 +10,14 @@ the exact integer product is computed only where that bound reaches the
 query's current k-th score.
 
 Queries and vectors meet in blocks of bounded size, whatever the table's size.
+Blocks hold queries that need vectors of similar length, and a vector goes only
+to the blocks it can reach.
 
 Defined cases: vectors that are null, or hold null or non-finite components,
 take no part, nor do rows without an id; shorter vectors are filled up with
 zeros; equal scores go to the smaller id; rows that share an id are separate
-candidates, but never for a query of that id.
+candidates, but never for a query of that id; further columns are ignored; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -104,7 +107,7 @@ def top_inner_products(
     vector_col: str = "embedding",
     longest: int = 1024,
     block_vectors: int = 8192,
-    block_queries: int = 2048,
+    block_queries: int = 8192,
 ) -> DataFrame:
     """The k highest integer inner products of every query row with all other
     rows: query_id, rank (from 1), vec_id, score."""
@@ -137,20 +140,30 @@ def top_inner_products(
     parts = {s: -(-n // block_vectors) for s, n, _ in shells}
     if not shells:
         shells, parts = [(0, 0, 0.0)], {0: 1}
-    query_blocks = max(1, -(-queries.count() // block_queries))
     parts_of = F.create_map(*[F.lit(x) for s, n in parts.items() for x in (s, n)])
     visits = F.array(*[F.struct(F.lit(s).alias("shell"), F.lit(parts[s]).alias("parts"), F.lit(float(top)).alias("top")) for s, _, top in shells])
     reachable = F.filter(visits, lambda s: s["top"] * F.col("norm") * (1 + 1e-9) + 1 >= F.col("floor"))
+    # Queries that need vectors of similar length share blocks, so that a vector is copied only to
+    # blocks whose queries it can reach.
+    need = F.when(F.col("floor") <= 1, 0.0).otherwise((F.col("floor") - 1) / (F.col("norm") * (1 + 1e-9)))
+    reach = F.floor(F.log2(need + 1) * 16).cast("int")
+    reaches = queries.groupBy(reach.alias("reach")).agg(F.count("*"), F.min(need)).collect()  # a few hundred lengths
+    blocks = [(r, -(-n // block_queries), least) for r, n, least in reaches] or [(0, 1, 0.0)]
+    blocks_of = F.create_map(*[F.lit(x) for r, n, _ in blocks for x in (r, n)])
+    open_blocks = F.array(*[F.struct(F.lit(r).alias("reach"), F.lit(n).alias("blocks"), F.lit(least * (1 - 1e-9)).alias("least")) for r, n, least in blocks])
     placed_queries = (
-        queries.withColumn("visit", F.explode(reachable))
+        queries.withColumn("reach", reach)
+        .withColumn("block", F.pmod(F.hash("vec_id"), blocks_of[F.col("reach")]))
+        .withColumn("visit", F.explode(reachable))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("visit.parts") - 1)))
-        .select(F.col("visit.shell").alias("shell"), "part", F.pmod(F.hash("vec_id"), F.lit(query_blocks)).alias("block"), "vec_id", "v", "floor")
+        .select(F.col("visit.shell").alias("shell"), "part", "reach", "block", "vec_id", "v", "floor")
     )
     placed_vectors = (
         vectors.withColumn("shell", shell)
         .withColumn("part", F.pmod(F.hash("vec_id", F.lit(1)), parts_of[F.col("shell")]))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-        .select("shell", "part", "block", "vec_id", "v", "norm")
+        .withColumn("to", F.explode(F.filter(open_blocks, lambda b: b["least"] <= F.col("norm"))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("to.blocks") - 1)))
+        .select("shell", "part", F.col("to.reach").alias("reach"), "block", "vec_id", "v", "norm")
     )
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -158,7 +171,7 @@ def top_inner_products(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         return search_block(left, right, axes, k)
 
-    keys = ["shell", "part", "block"]
+    keys = ["shell", "part", "reach", "block"]
     found = placed_vectors.groupBy(*keys).cogroup(placed_queries.groupBy(*keys)).applyInPandas(
         search, "query_id long, vec_id long, score long"
     )

@@ -315,6 +315,8 @@ def test_search_equals_brute_force(spark):
         best = [j for j in np.lexsort((np.arange(700), -scores)) if j != i][:5]
         want |= {(i, r + 1, int(j), int(scores[j])) for r, j in enumerate(best)}
     assert {tuple(r) for r in found.collect()} == want
+    more = table.withColumns({c: F.lit(1) for c in ("query", "v", "norm", "shell", "need", "reach")})
+    assert {tuple(r) for r in search.top_inner_products(more, more.vec_id % 50 == 0).collect()} == want
     few = table.filter("vec_id < 3")
     assert search.top_inner_products(few, few.vec_id == 0).count() == 2
     none = table.filter("vec_id < 0")
