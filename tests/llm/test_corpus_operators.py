@@ -408,10 +408,37 @@ def test_secrets_are_told_from_lookalikes(spark):
     value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     contexts = [('token = "%s"', 1), ("password: %s", 1), ("commit %s", 0), ("/files/%s.png", 0)]
     made = [(i, f"{WORDS[zlib.crc32(b'%d' % i) % 12]} " + contexts[i % 4][0] % value(i) + " end", contexts[i % 4][1]) for i in range(400)]
-    table = spark.createDataFrame(made, "doc_id long, text string, label int")
-    model = secrets.learn(secrets.candidates(table.filter("doc_id < 200")).join(table.select("doc_id", "label"), "doc_id"))
-    found = {r.doc_id: r for r in secrets.find_secrets(table.filter("doc_id >= 200"), model).collect()}
+    table = spark.createDataFrame([(*m, "x") for m in made], "doc_id long, text string, label int, value string")
+    language = secrets.learn_language(table)
+    model = secrets.learn(secrets.candidates(table.filter("doc_id < 200"), language).join(table.select("doc_id", "label"), "doc_id"))
+    found = {r.doc_id: r for r in secrets.find_secrets(table.filter("doc_id >= 200"), model, language).collect()}
     assert len(found) == 200
     assert np.mean([found[i].secret == bool(y) for i, _, y in made[200:]]) > 0.95
     assert found[200].value_sha256 == hashlib.sha256(value(200).encode()).hexdigest()
-    assert secrets.candidates(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).count() == 0
+    none = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    assert secrets.candidates(none, language).count() == 0
+    assert secrets.learn_language(none) == secrets.Language(frozenset(), {})
+    assert secrets.find_secrets(table.filter("doc_id < 0"), model, language).count() == 0
+
+
+def test_secrets_in_contexts_never_trained_on(spark):
+    # Invented credentials (random letters) and readable values of the same length and kind.
+    rng = random.Random(4)
+    known, new = ['token = "%s"', "set %s=1 title: %s", "name: %s"], ['credential = "%s"', "passphrase: %s", "theme=%s"]
+
+    def row(i):
+        secret = i % 2
+        readable = "-".join(rng.choice(WORDS) for _ in range(3))
+        value = "".join(rng.choice("bcdfghjklmnpqrstvwxz") if c != "-" else c for c in readable) if secret else readable
+        context = rng.choice(known if i < 600 else new)
+        return i, f"{' '.join(rng.choice(WORDS) for _ in range(9))} {context.replace('%s', value)}", secret
+
+    made = [row(i) for i in range(900)]
+    table = spark.createDataFrame(made, "doc_id long, text string, label int")
+    language = secrets.learn_language(table)
+    assert set(WORDS) <= language.words and language.likeness("silver") > language.likeness("xqzvkj")
+    assert language.covered("silver-garden") == 12 / 13 and language.covered("s1lv3r") == 0
+    findings = secrets.candidates(table.filter("doc_id < 600"), language).filter("value <> '1'")
+    model = secrets.learn(findings.join(table.select("doc_id", "label"), "doc_id"))
+    found = secrets.find_secrets(table.filter("doc_id >= 600"), model, language).collect()
+    assert len(found) == 300 and np.mean([r.secret == bool(r.doc_id % 2) for r in found]) > 0.95
