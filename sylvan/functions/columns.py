@@ -48,14 +48,17 @@ def season_year(c: Column | str, base: int = DEFAULT_CONFIG.season_base) -> Colu
     return F.try_add(F.when(digits != "", digits).try_cast("int"), F.lit(base)).cast("int")
 
 
-def parse_mdy_year(c: Column | str) -> Column:
-    """Year of a month/day/four-digit-year date; other layouts and impossible
+def parse_mdy_date(c: Column | str) -> Column:
+    """Date from month/day/four-digit-year text; other layouts and impossible
     dates give null.  ``M/d/yyyy`` accepts padded and unpadded fields; the
     regex guard rejects anything but exactly four year digits."""
     s = _col(c)
-    return F.when(
-        s.rlike(_MDY_PATTERN), F.year(F.try_to_date(s, "M/d/yyyy"))
-    ).cast("int")
+    return F.when(s.rlike(_MDY_PATTERN), F.try_to_date(s, "M/d/yyyy"))
+
+
+def parse_mdy_year(c: Column | str) -> Column:
+    """Year of a date that ``parse_mdy_date`` accepts, else null."""
+    return F.year(parse_mdy_date(c)).cast("int")
 
 
 def to_number(c: Column | str) -> Column:

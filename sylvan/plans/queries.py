@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from sylvan.config import DEFAULT_CONFIG, StudyConfig
 from sylvan.functions import columns as C
 from sylvan.operators import balance as B
+from sylvan.operators import cohorts
 from sylvan.operators import describe as D
 from sylvan.operators import estimate as E
 from sylvan.operators import ingest as I
 from sylvan.operators import matching as M
 from sylvan.operators import panel as P
 from sylvan.operators import proximity as N
+from sylvan.operators import reporting
 from sylvan.operators import resample as R
+from sylvan.operators import slopes, targeting
 from sylvan.operators.spatial import points_in_zones
 from sylvan.plans.study import Study
 from sylvan.session import cut_lineage, save_table
@@ -317,6 +320,36 @@ def neighbour_planting_exposure(spark: SparkSession, data_dir: str, config: Conf
     return P.neighbour_exposure(st.land, st.summary)
 
 
+def group_time_effects(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Effect of planting per category, cohort and year against tracts not yet planted."""
+    return cohorts.group_time_effects(_study(spark, data_dir, config).panel, config)
+
+
+def neighbour_spillover(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Change in any crime in tracts not yet planted once a bordering tract is planted."""
+    st = _study(spark, data_dir, config)
+    exposure = P.neighbour_exposure(st.land, st.summary)
+    rows = cut_lineage(slopes.with_neighbour_exposure(E.untreated_sample(st.panel), exposure))
+    exposed = rows.groupBy("OFNS_DESC").agg(F.sum("exposed").alias("exposed_rows"))
+    return slopes.two_way_slope(rows, "any_crime", "exposed", z=config.critical_value).join(exposed, "OFNS_DESC").select(
+        F.col("OFNS_DESC").alias("crime_type"), "rows", "exposed_rows", "coef", "se", "ci_low", "ci_high"
+    )
+
+
+def planting_intensity_effect(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Change in any crime with the log of the blocks planted in the tract so far."""
+    st = _study(spark, data_dir, config)
+    rows = cut_lineage(slopes.with_planting_dose(E.with_outcome(st.panel), st.assignment))
+    return slopes.two_way_slope(rows, "y", "dose", z=config.critical_value).drop("rows").withColumnRenamed("OFNS_DESC", "crime_type")
+
+
+def street_and_reporting_shares(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Where study complaints happened and how soon they were reported, before and after planting."""
+    st = _study(spark, data_dir, config)
+    details = I.study_complaints(st.table("complaints"), config, keep=("PREM_TYP_DESC", "CMPLNT_FR_DT", "RPT_DT"))
+    return reporting.street_and_reporting_shares(details, st.tract_index, st.summary)
+
+
 def _fitted(spark, data_dir, config):
     st = _study(spark, data_dir, config)
     r = E.residualized_outcomes(st.panel)
@@ -515,6 +548,13 @@ def matched_controls(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return M.matched_controls(features_with_treatment(spark, data_dir, config))
 
 
+def planting_targeting(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How far earlier crime and demographics tell when a tract is first planted."""
+    st = _study(spark, data_dir, config)
+    features = features_with_treatment(spark, data_dir, config)
+    return targeting.planting_targeting(features, st.summary, st.panel, config)
+
+
 def arm_moments(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Count, mean and sample SD of each feature for treated and never-treated tracts."""
     return B.arm_moments(features_with_treatment(spark, data_dir, config))

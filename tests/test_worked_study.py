@@ -4,6 +4,7 @@ Five square land tracts, a tract of water, a few planted blocks and complaints,
 all made up.  The expected rows follow from the rules in plain Python.
 """
 
+import datetime
 import math
 import os
 import statistics
@@ -13,6 +14,7 @@ import numpy as np
 import pytest
 
 from sylvan.config import DEFAULT_CONFIG as CONFIG
+from sylvan.operators.targeting import tract_years_at_risk
 from sylvan.plans import queries as Q
 from sylvan.plans.study import Study
 from sylvan.sources.tables import SCHEMAS, SURVEY_BATCH1_CODES, SURVEY_BATCH2_CODES
@@ -34,6 +36,14 @@ COUNTS = {
 PANEL = [(g, y, k) for g in WEST for y in CONFIG.years for k in CONFIG.categories]
 
 
+PREMISES = [" Street ", "BAR", None, "\t", "STREET"]
+
+
+def reported(i, date):
+    """Same day, on the third of the next year, before the offence, or no date."""
+    return [date, f"1/3/{int(date[-4:]) + 1}" if date else "1/3/2020", "1/1/2003", "2019-01-01"][i % 4]
+
+
 def event_time(tract, year):
     return year - FIRST[tract] if tract in FIRST else None
 
@@ -75,7 +85,8 @@ def folder(spark):
         ("06/01/2010", ROBBERY, -73.899, 40.705), ("06/01/2010", ROBBERY, -73.5, 40.9), ("06/01/2010", "HARASSMENT", x, y),
     ]
     save("complaints", [
-        (i, date, "12:00:00", "01/01/2020", kind, "FELONY", "QUEENS", None, None, lat, lon) for i, (date, kind, lon, lat) in enumerate(rows)
+        (i, date, "12:00:00", reported(i, date), kind, "FELONY", "QUEENS", PREMISES[i % 5], None, lat, lon)
+        for i, (date, kind, lon, lat) in enumerate(rows)
     ])
     shares = {"B19013_001E": "50000", "B17001_002E": "20", "B17001_001E": "100", "B02001_002E": "500", "B02001_003E": "250",
               "B03002_012E": "100", "B01001_001E": "1000", "B01003_001E": "1100", "B15002_001E": "400"}
@@ -238,6 +249,68 @@ def test_boroughs_are_fitted_apart(ask):
         assert found["Manhattan", k, t] == pytest.approx(coef, abs=1e-9)
 
 
+def test_cohort_effects(ask):
+    want = []
+    y = lambda g, t, k: int((g, t, k) in COUNTS)
+    for k in CONFIG.categories:
+        for c in sorted(set(FIRST.values())):
+            for t in CONFIG.years:
+                if t == c - 1:
+                    continue
+                change = lambda tracts: [y(g, t, k) - y(g, c - 1, k) for g in tracts]
+                own = change([g for g in WEST if FIRST.get(g) == c])
+                rest = change([g for g in WEST if FIRST.get(g, 9999) > max(t, c)])
+                # Every cohort is a single tract, so no variance is known.
+                want.append((k, c, t, t - c, len(own), len(rest), statistics.mean(own) - statistics.mean(rest), None, None, None))
+    close(ask("group_time_effects"), want)
+
+
+def slope(rows):
+    """Coefficient and clustered error of x in rows (tract, year, x, y) with
+    dense dummies for tracts and years; None if these explain x."""
+    tracts, years = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    d = np.array([[float(r[0] == g) for g in tracts] + [float(r[1] == t) for t in years] for r in rows])
+    x, y = (np.array([float(r[i]) for r in rows]) for i in (2, 3))
+    rest = lambda v: v - d @ np.linalg.lstsq(d, v, rcond=None)[0]
+    x, y = rest(x), rest(y)
+    if x @ x < 1e-9:
+        return None, None, None, None
+    b = x @ y / (x @ x)
+    scores = [sum(x[i] * (y[i] - b * x[i]) for i, r in enumerate(rows) if r[0] == g) for g in tracts]
+    se = math.sqrt(len(tracts) / (len(tracts) - 1) * sum(s * s for s in scores)) / (x @ x)
+    return float(b), se, float(b - 1.96 * se), float(b + 1.96 * se)
+
+
+def test_spillover_and_intensity(ask):
+    order = list(WEST)  # neighbours share an edge
+    next_to = {g: [order[j] for j in (i - 1, i + 1) if 0 <= j < len(order)] for i, g in enumerate(order)}
+    since = {g: min(FIRST.get(n, 9999) for n in next_to[g]) for g in WEST}
+    blocks = {A: [2007, 2008], C: [2010], E: [2012]}
+    spill, dose = [], []
+    for k in CONFIG.categories:
+        cells = [(g, t, int((g, t, k) in COUNTS)) for g in WEST for t in CONFIG.years]
+        clean = [(g, t, int(since[g] <= t), y) for g, t, y in cells if t < FIRST.get(g, 9999)]
+        spill.append((k, len(clean), sum(r[2] for r in clean), *slope(clean)))
+        dose.append((k, *slope([(g, t, math.log(1 + sum(p <= t for p in blocks.get(g, []))), y) for g, t, y in cells])))
+    close(ask("neighbour_spillover"), spill)
+    close(ask("planting_intensity_effect"), dose)
+
+
+def test_street_and_reporting_shares(ask):
+    groups, i = {}, 0
+    for (g, y, k), n in COUNTS.items():
+        for j in range(n):
+            day = datetime.date(y, 1 + j % 12, 15)
+            delay = [0, (datetime.date(y + 1, 1, 3) - day).days, None, None][i % 4]
+            phase = "never" if g not in FIRST else "before" if y < FIRST[g] else "after"
+            groups.setdefault((k, y, phase), []).append((i % 5, delay))
+            i += 1
+    mean = lambda v: sum(v) / len(v) if v else None
+    close(ask("street_and_reporting_shares"), [
+        (*key, len(v), mean([float(p != 1) for p, _ in v if p in (0, 1, 4)]), mean([float(d == 0) for _, d in v if d is not None]),
+         mean([float(d) for _, d in v if d is not None])) for key, v in groups.items()])
+
+
 FEATURES = {  # income, poverty, population, white, black, Hispanic, degree, unemployment
     A: (50000.0, 0.2, 1100.0, 0.5, 0.25, 0.1, 0.2, 0.1), B: (None, None, 1100.0, None, 0.25, 0.1, None, 0.1),
     C: (70000.0, 0.5, 1100.0, 0.5, 0.25, 0.1, 0.2, 0.095), D: (30000.0, 0.4, 1100.0, 0.5, 0.25, 0.1, 0.2, 0.1),
@@ -274,3 +347,13 @@ def test_audit_counts(spark, folder):
         "complaint_tract_pairs": rows, "site_rows": 7, "sites_from_2007": 4, "sites_nearest": 1, "treated_tracts": 3,
         "never_treated_tracts": 2, "panel_rows": len(PANEL), "panel_years": 14, "panel_categories": 6,
     }
+
+
+def test_targeting(ask, spark, folder):
+    study = Q._study()
+    rows = tract_years_at_risk(Q.features_with_treatment(spark, folder), study.summary, study.panel).collect()
+    crime = lambda g, y: math.log(1 + sum(n for (h, t, _), n in COUNTS.items() if (h, t) == (g, y)))
+    assert {(r.GEOID, r.year, r.planted, round(r.prior_crime, 9)) for r in rows} == {
+        (g, y, int(FIRST.get(g) == y), round(crime(g, y - 1), 9)) for g in (A, C, D) for y in range(2007, min(FIRST.get(g, 2019), 2019) + 1)}
+    # Three tracts with a feature that never differs have no unique maximum.
+    assert {r[1:] for r in ask("planting_targeting")} == {(None, None)} and len(ask("planting_targeting")) == 9
