@@ -111,6 +111,18 @@ def _join_lines(rows):
     return rows.mapInArrow(texts, "path string, part long, kind int, text string")
 
 
+def join_pieces(pieces: DataFrame, between: str) -> DataFrame:
+    """(path, record) of the records that cross the parts of a file, from their
+    pieces (path, part, kind, text)."""
+    # In a part, the end of an earlier record comes before the begin of the next.
+    in_order = Window.partitionBy("path").orderBy("part", F.desc("kind"))
+    return (
+        pieces.withColumn("number", F.sum((F.col("kind") == BEGIN).cast("int")).over(in_order))
+        .groupBy("path", "number").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("held"))
+        .select("path", F.array_join("held.text", between).alias("record"))
+    )
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files as text (``record``), without the headers."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
@@ -136,14 +148,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     if broken.isEmpty():
         return records
     pieces = _join_lines(lines.join(F.broadcast(broken), ["path", "part"])).filter(F.col("kind") != RECORD)
-    # In a part, the end of an earlier record comes before the begin of the next.
-    in_order = Window.partitionBy("path").orderBy("part", F.desc("kind"))
-    joined = (
-        pieces.withColumn("number", F.sum((F.col("kind") == BEGIN).cast("int")).over(in_order))
-        .groupBy("path", "number").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("held"))
-        .select(F.array_join("held.text", "\n").alias("record"))
-    )
-    return records.unionByName(joined)
+    return records.unionByName(join_pieces(pieces, "\n").select("record"))
 
 
 def read_csv(

@@ -1,9 +1,9 @@
 """Readers for saved web-service responses: GeoJSON boundary collections and
 survey responses shaped as a JSON array whose first row names the columns.
 
-Each saved response is one JSON document, so each file is read by one task;
-responses are per county or per survey call and bounded in size, and many
-files are read in parallel.
+A survey response is one JSON document per call and bounded in size, so each is
+read by one task.  A boundary collection may cover a whole country, so it is cut
+into its features first (see ``sylvan.sources.json_objects``).
 """
 
 from __future__ import annotations
@@ -12,42 +12,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sylvan.config import DEFAULT_CONFIG
+from sylvan.sources.json_objects import inner_objects
 
-_FEATURE_COLLECTION = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField(
-            "features",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("type", T.StringType()),
-                        T.StructField(
-                            "properties",
-                            T.StructType(
-                                [
-                                    T.StructField("GEOID", T.StringType()),
-                                    T.StructField("AREALAND", T.LongType()),
-                                    T.StructField("AREAWATER", T.LongType()),
-                                ]
-                            ),
-                        ),
-                        # kept as raw JSON text: its nesting depends on the type
-                        T.StructField(
-                            "geometry",
-                            T.StructType(
-                                [T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        ),
-    ]
-)
+# Coordinates are kept as raw JSON text: their nesting depends on the type.
+_FEATURE = """type string, properties struct<GEOID: string, AREALAND: bigint, AREAWATER: bigint>,
+    geometry struct<type: string, coordinates: string>"""
 
 _RING = "array<array<double>>"
 
@@ -80,11 +51,10 @@ def read_geojson(
 ) -> DataFrame:
     """One row per feature of saved GeoJSON FeatureCollections, tagged with
     the region of its file: ``region_pattern`` extracts a county code from the
-    file path and ``regions`` names it."""
-    raw = spark.read.option("multiLine", True).schema(_FEATURE_COLLECTION).json(paths)
-    code = F.regexp_extract(F.col("_metadata.file_path"), region_pattern, 1)
+    file path and ``regions`` names it.  One large file is read by many tasks."""
+    code = F.regexp_extract("path", region_pattern, 1)
     lookup = F.create_map(*[x for k, v in regions.items() for x in (F.lit(k), F.lit(v))])
-    feats = raw.select(F.explode("features").alias("f"), code.alias("county"))
+    feats = inner_objects(spark, paths).select(F.from_json("record", _FEATURE).alias("f"), code.alias("county")).filter("f.type = 'Feature'")
     return feats.select(
         F.col("f.properties.GEOID").alias("GEOID"),
         F.col("f.properties.AREALAND").alias("AREALAND"),
