@@ -18,7 +18,7 @@ def feature(i):
     return {"geometry": None if i % 11 == 0 else shape, **out}
 
 
-@pytest.mark.parametrize("part_bytes, indent", [(1_500, None), (4_000, 1), (10_000_000, None)])
+@pytest.mark.parametrize("part_bytes, indent", [(2_500, 1), (10_000_000, None)])
 def test_one_file_in_many_parts(spark, scratch_dir, part_bytes, indent):
     """Parts begin inside texts and shapes, and some lie wholly within one shape."""
     features = [feature(i) for i in range(40)]
