@@ -12,7 +12,8 @@ Bands of coordinates are the keys under which sets meet.  Equal sets are
 combined first.  Each key's sets are compared with one of them, its pivot;
 links that this finds mostly join the whole group.  Where a group still has
 sets outside its largest component, those are compared with all others, in
-blocks of bounded size.  Every link is confirmed on the full sets.
+blocks of bounded size, each of which gives only the links that join its sets.
+Every link is confirmed on the full sets.
 
 Two sets with a similarity of 0.85 share no band with a probability below
 1e-9.  Shingles are compared by 64-bit keys made from BLAKE2 digests.
@@ -128,6 +129,7 @@ class Block:
 
     def __init__(self):
         self.nodes, self.parts, self.sets = [], [], []
+        self.numbers, self.joined = {}, {}  # of components, and which of them links have joined to which
 
     def add(self, node: bytes, part: bytes, shingles: np.ndarray) -> None:
         self.nodes.append(node)
@@ -137,18 +139,31 @@ class Block:
     def close(self) -> None:
         self.sizes = np.array([len(s) for s in self.sets])
         self.bits = np.array([_bits(s) for s in self.sets])
+        self.components = np.array([self.component(p) for p in self.parts])
+
+    def component(self, part: bytes) -> int:
+        """Number of the component that ``part`` belongs to by now."""
+        number = self.numbers.setdefault(part, len(self.numbers))
+        while number in self.joined:
+            number = self.joined[number]
+        self.numbers[part] = number
+        return number
 
     def links(self, node: bytes, part: bytes, shingles: np.ndarray, percent: int):
-        """Nodes of other components that ``shingles`` is similar to, one for
-        each component."""
-        own = _bits(shingles)
-        alone = np.bitwise_count(own & ~self.bits).sum(axis=1, dtype=np.int64)  # so many shingles at least are missing there
+        """Links of ``shingles`` to similar sets of other components.
+
+        A link joins the two components, so all links of a block are fewer
+        than the sets that it has seen, however many of these are similar.
+        """
+        alone = np.bitwise_count(_bits(shingles) & ~self.bits).sum(axis=1, dtype=np.int64)  # so many shingles at least are missing there
         most = np.minimum(len(shingles) - alone, self.sizes)
         near = 100 * most >= percent * (len(shingles) + self.sizes - most)
-        found = {part}
-        for i in np.flatnonzero(near):
-            if self.parts[i] not in found and similar(shingles, self.sets[i], percent):
-                found.add(self.parts[i])
+        own = self.component(part)
+        for i in np.flatnonzero(near & (self.components != own)):
+            other = int(self.components[i])
+            if other != own and similar(shingles, self.sets[i], percent):
+                self.joined[other] = own
+                self.components[self.components == other] = own
                 yield node, self.nodes[i]
 
 

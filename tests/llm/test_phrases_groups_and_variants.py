@@ -175,6 +175,23 @@ def test_rows_without_id_are_linked_with_nothing(spark):
     assert {tuple(r) for r in found.collect()} == {(None, 5, None, True), (4, 5, 2, False), (2, 5, 2, True)}
 
 
+def test_a_block_gives_no_more_links_than_join_its_sets():
+    """90 sets that are all similar and 30 that are similar to none of them."""
+    names = [bytes([i]) for i in range(120)]
+    sets = [np.array(sorted({*range(100), 1000 + i}) if i < 90 else range(10_000 * i, 10_000 * i + 50), np.uint64) for i in range(120)]
+    block, links = minhash.Block(), []
+    for i in range(0, 120, 2):
+        block.add(names[i], names[i], sets[i])
+    block.close()
+    for i in [*range(1, 120, 2), *range(0, 120, 2)]:
+        links += block.links(names[i], names[i], sets[i], 85)
+    assert len(links) == 89
+    reached = {names[0]}
+    for _ in links:
+        reached |= {x for pair in links if reached & {*pair} for x in pair}
+    assert reached == {*names[:90]}
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     for size in (1, 3, 40, 5000):
