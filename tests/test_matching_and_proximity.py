@@ -3,12 +3,13 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sylvan.config import DEFAULT_CONFIG as C
 from sylvan.functions.geometry import utm_xy_numpy
 from sylvan.operators.matching import matched_controls
-from sylvan.operators.proximity import crime_near_sites
+from sylvan.operators.proximity import crime_near_sites, near_counts
 from sylvan.operators.spatial import build_zone_index, nearest_cells, nearest_zones, points_in_zones
 
 
@@ -51,6 +52,23 @@ def test_crime_near_sites(spark):
     assert found[kind, 0].crimes_per_site_year == 4 / years[0]
 
 
+def test_crowded_places_are_counted_not_listed(spark):
+    """40,000 complaints around 10,000 sites make over 50 million near pairs."""
+    rng = np.random.default_rng(3)
+    x0, y0 = (float(v) for v in utm_xy_numpy(-74.0, 40.7))
+    sx, sy = x0 + rng.uniform(-150, 150, 10_000), y0 + rng.uniform(-150, 150, 10_000)
+    lon, lat = -74.0 + rng.uniform(-0.002, 0.002, 40_000), 40.7 + rng.uniform(-0.002, 0.002, 40_000)
+    px, py = utm_xy_numpy(lon, lat)
+    want = sum(int((np.hypot(px[i : i + 1000, None] - sx, py[i : i + 1000, None] - sy) <= 100).sum()) for i in range(0, 40_000, 1000))
+    sites = spark.createDataFrame([(2010, float(a), float(b)) for a, b in zip(sx, sy)], "planting_year int, x double, y double")
+    rows = [(C.categories[0], 2012, float(a), float(b)) for a, b in zip(lat, lon)]
+    counts = near_counts(sites, spark.createDataFrame(rows, "OFNS_DESC string, year int, Latitude double, Longitude double"))
+    assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
+    found = counts.collect()
+    assert want > 50_000_000 and [(r.OFNS_DESC, r.rel_year) for r in found] == [(C.categories[0], 2)]
+    assert abs(found[0].crime_count - want) <= 5  # pairs at the very limit
+
+
 def test_nearest_zone_of_far_and_near_points(spark):
     rng = random.Random(5)
     boxes = [(f"z{i:03d}", rng.uniform(-50, 50), rng.uniform(-50, 50), rng.uniform(0.5, 3)) for i in range(80)]
