study_from_raw_files: parse each CSV record once

Symptom: Reading complaints from CSV took most of the CPU time of a study run from downloaded files.
Evidence: The plan held 12 copies of from_csv: every term of the study's filter on category and coordinates parsed the record again.
Fix: With a schema, the parsed fields become columns of a generator, so filters compare fields and the record is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3023 -> 1798 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.08 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 14541 -> 6985 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 54.69 -> 54.68 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 2850 -> 1733 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.08 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -163,9 +163,12 @@ def read_csv(
     names = spark.read.options(header=True, **options).csv(path).columns  # reads the first record only
     fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
     record = F.regexp_replace("record", "\r$", "")
-    df = csv_records(spark, path).select(F.from_csv(record, fields, options).alias("row")).select("row.*")
+    row = F.from_csv(record, fields, options)
     if schema is not None:
+        # Spark copies a plain projection into every term of a later filter, which then parses the record again each time.
+        df = csv_records(spark, path).select(F.inline(F.array(row)))
         return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = csv_records(spark, path).select(row.alias("row")).select("row.*")
     if columns is not None:
         return df.select(*columns)
     return df

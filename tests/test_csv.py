@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from sylvan.sources.csv import csv_records, ends_open, read_csv
 
@@ -36,3 +37,16 @@ def test_records_cross_part_borders(spark, scratch_dir, end):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found[0].asDict().keys() == {"id", "some text", "kind"}
     assert sorted((r[0], r[1] or "", r[2]) for r in found) == sorted(rows)
+
+
+def test_a_filter_on_fields_does_not_parse_a_record_again(spark, scratch_dir):
+    """Also with short, empty and junk fields, which are null."""
+    os.makedirs(scratch_dir, exist_ok=True)
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('id,kind,size\n1,a,2.5\n1,a,2.5\n2,"b, c",junk\n3,,7\n4\n')
+    schema = StructType().add("id", "long").add("size", "double").add("kind", "string")
+    rows = read_csv(spark, scratch_dir, schema=schema)
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, 2.5, "a"), (1, 2.5, "a"), (2, None, "b, c"), (3, 7.0, None), (4, None, None)]
+    some = rows.filter("size BETWEEN 1 AND 9 AND kind IN ('a', 'b')").select("id", "size")
+    assert some._jdf.queryExecution().executedPlan().toString().count("from_csv(") == 1
+    assert sorted(map(tuple, some.collect())) == [(1, 2.5), (1, 2.5)]
