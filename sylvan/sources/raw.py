study_from_raw_files: parse the tract boundaries once

Symptom: A study run from downloaded files parsed the GeoJSON boundaries again for the tract list and for both tract indexes.
Evidence: Each of these reads the boundaries twice, once to find water tracts, and each read started from the text files.
Fix: The parsed boundaries are saved as Parquet in the shared folder, and the study continues from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3023 -> 1798 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.08 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 14541 -> 6985 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 54.69 -> 54.68 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 2850 -> 1733 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.08 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.session import save_table
 from sylvan.sources.csv import read_csv
 from sylvan.sources.responses import read_geojson, read_header_json
 from sylvan.sources.shapefile import read_shapefile
@@ -38,6 +39,8 @@ def raw_tables(spark: SparkSession, files: RawFiles) -> dict[str, DataFrame]:
         "acs_batch1": read_header_json(spark, files.acs_batch1, SCHEMAS["acs_batch1"].names),
         "acs_batch2": read_header_json(spark, files.acs_batch2, SCHEMAS["acs_batch2"].names),
     }
-    return {
+    tables = {
         name: df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name, df in found.items()
     }
+    # A study reads the boundaries for several indexes and twice for each, so they are parsed once.
+    return tables | {"tracts": save_table(tables["tracts"], "tracts")}
