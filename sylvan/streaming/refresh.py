@@ -32,6 +32,9 @@ from sylvan.operators.spatial import ZoneIndex
 from sylvan.session import list_dir, path_exists
 
 KEYS = ["GEOID", "year", "OFNS_DESC"]
+# Named for every read of the store, as Spark else starts a job to find them.
+PANEL_SCHEMA = "GEOID string, year int, OFNS_DESC string, crime_count long"
+APPLIED_SCHEMA = "batch_id string"
 
 
 def _version_dir(store: str, n: int) -> str:
@@ -55,7 +58,7 @@ def applied_batches(spark: SparkSession, store: str) -> set[str]:
     v = latest_version(spark, store)
     if v == 0:
         return set()
-    rows = spark.read.parquet(os.path.join(_version_dir(store, v), "applied")).collect()
+    rows = spark.read.schema(APPLIED_SCHEMA).parquet(os.path.join(_version_dir(store, v), "applied")).collect()
     return {r.batch_id for r in rows}
 
 
@@ -67,7 +70,7 @@ def stored_panel(
     if v == 0:
         grid = tract_year_category_grid(tract_ids.select("GEOID"), config)
         return grid.select(*KEYS, F.lit(0).cast("long").alias("crime_count"))
-    return spark.read.parquet(os.path.join(_version_dir(store, v), "panel"))
+    return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(_version_dir(store, v), "panel"))
 
 
 def apply_batch(
@@ -94,7 +97,7 @@ def apply_batch(
     target = _version_dir(store, v + 1)
     merged.write.mode("overwrite").parquet(os.path.join(target, "panel"))
     ids = sorted(done | {batch_id})
-    spark.createDataFrame([(i,) for i in ids], "batch_id string").write.mode("overwrite").parquet(
+    spark.createDataFrame([(i,) for i in ids], APPLIED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(target, "applied")
     )
     return True

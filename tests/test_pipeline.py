@@ -79,6 +79,19 @@ def test_refresh_batches_and_replays(spark, folder, study, scratch_dir):
     assert R.applied_batches(spark, store) == {"a", "b", "c"}
 
 
+def test_opening_the_store_starts_no_job(spark, scratch_dir):
+    version = os.path.join(scratch_dir, "v=00000001")
+    counts = [("36061000100", 2010, "ROBBERY", 3), ("36061000100", 2011, "ROBBERY", 0)]
+    spark.createDataFrame(counts, "GEOID string, year int, OFNS_DESC string, crime_count long").write.parquet(os.path.join(version, "panel"))
+    spark.createDataFrame([("a",)], "batch_id string").write.parquet(os.path.join(version, "applied"))
+    spark.sparkContext.setJobGroup("open-store", "")
+    stored = R.stored_panel(spark, scratch_dir, None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("open-store")
+    assert sorted(map(tuple, stored.collect())) == counts
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("open-store")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_csv_round_trip(spark, study, scratch_dir):
     out = O.export_csv({"panel": study.panel, "summary": study.summary}, scratch_dir)
     counts = {r.output: r.rows for r in out.collect()}
